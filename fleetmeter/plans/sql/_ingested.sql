@@ -12,7 +12,7 @@ ingested AS (
         SELECT ingest_seq, serial, dbs_serial, reading_ts,
                CASE WHEN isnan(smu) OR isinf(smu) THEN NULL ELSE smu END AS smu,
                smu_unit, source
-        FROM meter_readings
+        FROM mr_input
     ) raw
     GROUP BY serial, dbs_serial, reading_ts, smu, smu_unit, source
 )
