@@ -18,7 +18,7 @@ def whole_day_deltas(spark: SparkSession, base: str) -> DataFrame:
 def clean_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cleaned readings with plausible daily rates and first-seen dates, written as a table."""
     clean = cleaning.clean_readings(ingested(spark, base), settings_for())
-    root = output_root(spark, "clean_readings", out)
+    root = output_root(spark, "clean_readings", out, base)
     replace_table(clean, root)
     return read_current(spark, root)
 
@@ -55,7 +55,7 @@ def clean_readings_by_meter(spark: SparkSession, base: str) -> DataFrame:
 
 def period_report(spark: SparkSession, base: str, out: str | None = None, nullable_score: bool = False) -> DataFrame:
     """Report generation: run the cleaning, read its table back, write the report table."""
-    root = output_root(spark, "period_report" if not nullable_score else "weighted_usage_nullable", out)
+    root = output_root(spark, "period_report" if not nullable_score else "weighted_usage_nullable", out, base)
     clean = clean_readings(spark, base, out=f"{root}/clean_readings")
     report = reports.period_report(clean, settings_for(), nullable_score=nullable_score)
     replace_table(report, f"{root}/report")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,14 @@ def ingested(spark: SparkSession, base: str) -> DataFrame:
     return ingest_readings(table(spark, base, "meter_readings"))
 
 
-def output_root(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """Where a job writes: the caller's folder, else one under the shared checkpoint folder."""
+def output_root(spark: SparkSession, job: str, out: str | None = None, base: str | None = None) -> str:
+    """Where a job writes: the caller's folder, else one under the shared checkpoint folder.
+
+    The default folder is named by the job and its input folder, so a rerun
+    on the same input continues the same tables (and stream checkpoints),
+    while runs on different inputs never share state.
+    """
     if out:
         return out
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/fleetmeter-tables/{job}"
+    tag = hashlib.sha1((base or "").encode()).hexdigest()[:12]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/fleetmeter-tables/{job}/{tag}"

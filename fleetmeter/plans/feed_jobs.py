@@ -53,7 +53,7 @@ def staged_readings(spark: SparkSession, base: str, as_of: datetime | None = Non
 
 def stage_readings(spark: SparkSession, base: str, as_of: datetime | None = None, out: str | None = None) -> DataFrame:
     """Extract the trailing year of all feeds and write it as the staging table (replacing it)."""
-    root = output_root(spark, "stage_readings", out)
+    root = output_root(spark, "stage_readings", out, base)
     replace_table(staged_readings(spark, base, as_of), root)
     return read_current(spark, root)
 
@@ -66,7 +66,7 @@ def usage_summary_from_feeds(spark: SparkSession, base: str, as_of: datetime | N
     struct so that 'first' and 'last' arrival follow it.
     """
     s = settings_for(as_of)
-    root = output_root(spark, "usage_summary_from_feeds", out)
+    root = output_root(spark, "usage_summary_from_feeds", out, base)
     replace_table(staged_readings(spark, base, as_of), f"{root}/staged")
     staged = read_current(spark, f"{root}/staged")
     ranked = staged.withColumn("feed_rank", fd.feed_rank("feed"))
@@ -103,7 +103,7 @@ def meter_text_rejects(spark: SparkSession, base: str, as_of: datetime | None =
         bad = rejects.limit(1).count()
         if bad:
             raise ValueError("sample meter readings that are not numbers; see the quarantine table")
-    root = output_root(spark, "meter_text_rejects", out)
+    root = output_root(spark, "meter_text_rejects", out, base)
     replace_table(rejects, root)
     return read_current(spark, root)
 
@@ -150,6 +150,6 @@ def ratio_report_one_per_dbs_serial(spark: SparkSession, base: str, as_of: datet
     s = settings_for(as_of)
     clean = clean_readings_daily(spark, base, as_of)
     report = one_row_per_dbs_serial(ratio_report(clean, s))
-    root = output_root(spark, "ratio_report_one_per_dbs_serial", out)
+    root = output_root(spark, "ratio_report_one_per_dbs_serial", out, base)
     replace_table(report, root)
     return read_current(spark, root)

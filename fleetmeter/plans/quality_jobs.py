@@ -13,7 +13,7 @@ from fleetmeter.sources.sinks import read_current, replace_table
 def quarantine_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Split ingested readings into usable and quarantined tables; return the quarantined rows."""
     usable, held = quality.split_quarantine(ingested(spark, base), settings_for())
-    root = output_root(spark, "quarantine_readings", out)
+    root = output_root(spark, "quarantine_readings", out, base)
     replace_table(usable, f"{root}/readings")
     replace_table(held, f"{root}/quarantine")
     return read_current(spark, f"{root}/quarantine")
@@ -80,7 +80,7 @@ def sort_series(spark: SparkSession, base: str, out: str | None = None) -> DataF
     df = ingested(spark, base)
     order = [F.col("serial").asc_nulls_last(), F.col("reading_ts").asc(), F.col("ingest_seq").asc()]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
-    root = output_root(spark, "sort_series", out)
+    root = output_root(spark, "sort_series", out, base)
     replace_table(ranged, root)
     laid = read_current(spark, root)
     from pyspark.sql import Window

@@ -27,7 +27,7 @@ def _stream(spark: SparkSession, base: str):
 
 def stream_ingest_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Streamed ingest: exact repeats suppressed across batches, text trimmed on read."""
-    root = output_root(spark, "stream_ingest_readings", out)
+    root = output_root(spark, "stream_ingest_readings", out, base)
     q = landing.run_stream(_stream(spark, base), landing.ingest_handler(f"{root}/groups"), f"{root}/_checkpoint")
     q.awaitTermination()
     return landing.ingested_table(spark, f"{root}/groups")
@@ -35,7 +35,7 @@ def stream_ingest_readings(spark: SparkSession, base: str, out: str | None = Non
 
 def stream_latest_reading(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each machine's last known reading, maintained as readings land."""
-    root = output_root(spark, "stream_latest_reading", out)
+    root = output_root(spark, "stream_latest_reading", out, base)
 
     def compute(rows: DataFrame) -> DataFrame:
         return latest_reading(dedupe_readings(ingest_readings(rows)))
@@ -49,7 +49,7 @@ def incremental_usage_refresh(spark: SparkSession, base: str, as_of: datetime |
                               out: str | None = None) -> DataFrame:
     """The usage summary kept current as readings land, recomputing touched machines only."""
     s = settings_for(as_of)
-    root = output_root(spark, "incremental_usage_refresh", out)
+    root = output_root(spark, "incremental_usage_refresh", out, base)
 
     def compute(rows: DataFrame) -> DataFrame:
         series = reading_series(ingest_readings(rows), "serial", "dbs_serial", s.bucket_days, s.interval_cap_hours)

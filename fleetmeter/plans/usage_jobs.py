@@ -182,7 +182,7 @@ def usage_backfill(spark: SparkSession, base: str, anchors: list[datetime] | Non
                            *[F.col(f"_a.{avg_col(n)}") for n in s0.windows], "_a.annual_usage")
     out_df = out_df.withColumn("weighted_avg_usage", weighted_score(s0.weights)).where(
         F.col("weighted_avg_usage").isNotNull())
-    root = output_root(spark, "usage_backfill", out)
+    root = output_root(spark, "usage_backfill", out, base)
     out_df.withColumn("as_of_key", F.date_format("as_of", "yyyy-MM-dd")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_key").parquet(root)
     keys = [a.strftime("%Y-%m-%d") for a in anchors]
@@ -216,7 +216,7 @@ def refresh_usage_table(spark: SparkSession, base: str, as_of: datetime | None =
     after the write commits; the stage counts of the run are written beside
     it. Any failure raises and leaves the previous version current.
     """
-    root = output_root(spark, "refresh_usage_table", out)
+    root = output_root(spark, "refresh_usage_table", out, base)
     summary = usage_summary(spark, base, as_of).select(*USAGE_SUMMARY.fieldNames())
     replace_table(summary, f"{root}/usage_summary")
     replace_table(run_audit(spark, base, as_of).coalesce(1), f"{root}/run_audit")
