@@ -138,3 +138,33 @@ def reading_series(ingested: DataFrame, key: str = "serial", partner: str = "dbs
     """Collapsed, flagged series with interval credits: the basis of the usage jobs."""
     collapsed = collapse_instants(ingested, key, partner, bucket_days)
     return credit_intervals(flag_rollbacks(collapsed, key), key, cap_hours_per_day)
+
+
+def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, value: str,
+                bucket_days: int = 1) -> DataFrame:
+    """For each probe row, the candidate of the same key with the newest ts <= the probe's ts.
+
+    Ties at that ts go to the largest value. Adds ``asof_ts`` and
+    ``asof_value`` to the probe rows (null without a candidate). Probes and
+    candidates are merged in (key, time bucket) slices; the newest candidate
+    before a slice comes from a small per-slice table.
+    """
+    p = probes.select("*", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_cv"))
+    c = candidates.select(F.col(key), F.col(ts), F.lit(0).alias("_kind"), F.col(value).cast("double").alias("_cv"))
+    for name, dtype in probes.dtypes:
+        if name not in (key, ts):
+            c = c.withColumn(name, F.lit(None).cast(dtype))
+    merged = with_bucket(p.unionByName(c), ts, bucket_days)
+    part = [key, BUCKET]
+    w = Window.partitionBy(*part).orderBy(F.col(ts), F.col("_kind"), F.col("_cv")).rowsBetween(Window.unboundedPreceding, 0)
+    cand = F.when(F.col("_kind") == 0, F.struct(F.col(ts).alias("t"), F.col("_cv").alias("v")))
+    inner = merged.withColumn("_in", F.last(cand, ignorenulls=True).over(w))
+    # newest candidate of each slice (null for slices holding only probes), and
+    # for each slice the newest candidate of the slices before it
+    slices = merged.groupBy(*part).agg(F.max(cand).alias("_l")).withColumn(
+        "_before", F.last("_l", ignorenulls=True).over(
+            Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*part, "_before")
+    out = inner.where(F.col("_kind") == 1).join(slices, part, "left")
+    best = F.coalesce(F.col("_in"), F.col("_before"))
+    return out.select(*probes.columns, best["t"].alias("asof_ts"), best["v"].alias("asof_value"))

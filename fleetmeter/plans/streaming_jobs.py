@@ -58,3 +58,11 @@ def incremental_usage_refresh(spark: SparkSession, base: str, as_of: datetime |
     handler = landing.refresh_handler(f"{root}/landed", f"{root}/summary", compute)
     landing.run_stream(_stream(spark, base), handler, f"{root}/_checkpoint").awaitTermination()
     return read_current(spark, f"{root}/summary")
+
+
+def stream_rollback_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Alerts on landed readings lower than the machine's latest earlier-arrived reading."""
+    root = output_root(spark, "stream_rollback_alerts", out, base)
+    handler = landing.alert_handler(f"{root}/landed", f"{root}/alerts", settings_for().bucket_days)
+    landing.run_stream(_stream(spark, base), handler, f"{root}/_checkpoint").awaitTermination()
+    return landing.alerts_table(spark, f"{root}/alerts")

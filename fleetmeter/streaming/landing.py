@@ -149,3 +149,36 @@ def refresh_handler(landed_root: str, table_root: str,
             fresh = kept.unionByName(fresh)
         replace_table(fresh, table_root)
     return handle
+
+
+# ------------------------------------------------------------------ alerts
+
+def alert_handler(landed_root: str, alerts_root: str, bucket_days: int = 1) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler writing rollback alerts for the batch, then landing it.
+
+    Alerts go to the batch's own partition of the alert table; a replayed
+    batch rewrites the same alerts. Earlier batches are read from the landed
+    table, restricted to the serial buckets present in the batch.
+    """
+    from fleetmeter.operators.alerts import rollback_alerts
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = None
+        if current_partitions_exist(spark, landed_root):
+            buckets = batch.select(_serial_bucket().alias("serial_bucket")).distinct()
+            earlier = (spark.read.parquet(landed_root).where(F.col("batch_id") < batch_id)
+                       .join(F.broadcast(buckets), "serial_bucket", "left_semi")
+                       .select(*METER_READINGS.fieldNames()))
+        alerts = rollback_alerts(batch, earlier, bucket_days)
+        (alerts.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(alerts_root))
+        land_batch(batch, batch_id, landed_root)
+    return handle
+
+
+def alerts_table(spark: SparkSession, alerts_root: str) -> DataFrame:
+    from fleetmeter.operators.alerts import ALERT_COLUMNS
+
+    return spark.read.parquet(alerts_root).select(*ALERT_COLUMNS)

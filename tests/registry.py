@@ -58,4 +58,5 @@ JOBS = {
     "stream_ingest_readings": streaming_jobs.stream_ingest_readings,
     "stream_latest_reading": streaming_jobs.stream_latest_reading,
     "incremental_usage_refresh": streaming_jobs.incremental_usage_refresh,
+    "stream_rollback_alerts": streaming_jobs.stream_rollback_alerts,
 }

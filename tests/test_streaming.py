@@ -74,3 +74,19 @@ def test_stream_latest_and_usage_refresh_survive_restart(spark, tmp_path):
 
     assert compare_frames(read_current(spark, out + "/latest").toPandas(), latest(raw).toPandas()) == []
     assert compare_frames(read_current(spark, out + "/summary").toPandas(), summary(raw).toPandas()) == []
+
+
+def test_rollback_alerts_over_batches_match_brute_force(spark, tmp_path):
+    from fleetmeter.plans.sqltext import sql_text
+    from support import duck
+
+    raw, paths = _split_by_loaded_at(spark, data_dir("sf0.001"), str(tmp_path / "src"))
+    stage, out = str(tmp_path / "stage"), str(tmp_path / "out")
+    handler = landing.alert_handler(out + "/landed", out + "/alerts")
+    for upto in (2, 4):
+        _stage(paths, upto, stage)
+        _run(spark, stage, handler, out + "/_ck")
+    got = landing.alerts_table(spark, out + "/alerts").toPandas()
+    want = duck(data_dir("sf0.001")).execute(sql_text("stream_rollback_alerts")).df()
+    assert len(want) > 0
+    assert compare_frames(got, want) == []
