@@ -19,32 +19,54 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _layout(d: str, e: str) -> str:
+    """Python-style text of the digits ``d`` (no point, no sign) times 10**e."""
+    frac = f"substring({d}, {e} + 2)"
+    fixed_pos = f"concat(rpad({d}, {e} + 1, '0'), '.', case when {frac} = '' then '0' else {frac} end)"
+    fixed_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
+    sci_mant = f"case when length({d}) = 1 then {d} else concat(substring({d}, 1, 1), '.', substring({d}, 2)) end"
+    exp_digits = f"case when abs({e}) < 10 then concat('0', cast(abs({e}) as string)) else cast(abs({e}) as string) end"
+    sci = f"concat({sci_mant}, 'e', case when {e} < 0 then '-' else '+' end, {exp_digits})"
+    return f"case when {e} >= 16 or {e} < -4 then {sci} when {e} >= 0 then {fixed_pos} else {fixed_neg} end"
+
+
+def _digits(mant: str) -> str:
+    raw = f"regexp_replace(replace({mant}, '.', ''), '0+$', '')"
+    return f"(case when {raw} = '' then '0' else {raw} end)"
+
+
 def render_double_sql(x: str) -> str:
     """SQL text rendering the double column named ``x``.
 
-    Spark's cast to string already gives the shortest digits, in Java's
-    notation (``1.2345E16``); the expression re-spells the exponent form.
+    Spark's cast to string gives the shortest digits in Java's notation
+    (``1.2345E16``) for all but rare values, where the JVM may print a digit
+    or two too many. When the cast shows more than 15 significant digits, or
+    one digit fewer would read back to the same double, the digits are found
+    instead by trying ``%.{p}e`` formats for p = 0..16 and keeping the first
+    that reads back to the same double.
     """
     x = _q(x)
     s = f"cast({x} as string)"
     body = f"regexp_replace({s}, '^-', '')"
-    mant = f"regexp_extract({body}, '^([0-9.]+)E', 1)"
-    e = f"cast(regexp_extract({body}, 'E(-?[0-9]+)$', 1) as int)"
-    d_raw = f"regexp_replace(replace({mant}, '.', ''), '0+$', '')"
-    d = f"(case when {d_raw} = '' then '0' else {d_raw} end)"
-    frac = f"substring({d}, {e} + 2)"
-    fixed_pos = f"concat(rpad({d}, {e} + 1, '0'), '.', case when {frac} = '' then '0' else {frac} end)"
-    fixed_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
-    sci_mant = f"case when length({d}) = 1 then {d} else concat(substring({d}, 1, 1), '.', substring({d}, 2)) end"
-    sci = (f"concat({sci_mant}, 'e', case when {e} < 0 then '-' else '+' end, "
-           f"lpad(cast(abs({e}) as string), 2, '0'))")
-    with_exp = (f"case when {e} >= 16 or {e} < -4 then {sci} "
-                f"when {e} >= 0 then {fixed_pos} else {fixed_neg} end")
+    sig = f"length(regexp_replace(regexp_replace(replace(regexp_replace({body}, 'E.*$', ''), '.', ''), '^0+', ''), '0+$', ''))"
+    j_mant = f"regexp_extract({body}, '^([0-9.]+)E', 1)"
+    j_e = f"cast(regexp_extract({body}, 'E(-?[0-9]+)$', 1) as int)"
+    java = f"case when instr({body}, 'E') = 0 then {body} else {_layout(_digits(j_mant), j_e)} end"
+    tries = ", ".join(
+        f"case when cast(format_string('%.{p}e', {x}) as double) = {x} then format_string('%.{p}e', {x}) end"
+        for p in range(17)
+    )
+    found = f"coalesce({tries})"
+    f_mant = f"regexp_extract({found}, '^-?([0-9.]+)e', 1)"
+    f_e = f"cast(regexp_extract({found}, 'e([+-][0-9]+)$', 1) as int)"
+    searched = _layout(_digits(f_mant), f_e)
+    shorter = f"format_string(concat('%.', cast({sig} - 2 as string), 'e'), {x})"
+    java_is_shortest = (f"(case when {sig} > 15 then false when {sig} <= 1 then true "
+                        f"else cast({shorter} as double) != {x} end)")
     sign = f"case when startswith({s}, '-') then '-' else '' end"
     return (f"case when {x} is null or isnan({x}) then 'nan' "
             f"when {x} = double('inf') then 'inf' when {x} = double('-inf') then '-inf' "
-            f"when instr({body}, 'E') = 0 then {s} "
-            f"else concat({sign}, {with_exp}) end")
+            f"else concat({sign}, case when {java_is_shortest} then {java} else {searched} end) end")
 
 
 def render_double(name: str) -> Column:
