@@ -52,3 +52,16 @@ def one_year_before(dt: datetime) -> datetime:
 
 def days_before(dt: datetime, days: int) -> datetime:
     return dt - timedelta(days=days)
+
+
+def parse_timestamps(df, column: str, strict: bool = True, fmt: str = "yyyy-MM-dd HH:mm:ss"):
+    """Turn a text timestamp column into ``timestamp_ntz``.
+
+    Strict parsing fails the job on the first value that does not parse (ANSI
+    cast); otherwise such values become null and their rows are dropped.
+    """
+    text = F.col(column).cast("string")
+    if strict:
+        return df.withColumn(column, F.to_timestamp_ntz(text, F.lit(fmt)))
+    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    return df.withColumn(column, parsed).where(F.col(column).isNotNull())

@@ -50,7 +50,12 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: l
         *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols],
         (F.row_number().over(w) == 1).alias("_first_in_bucket"),
     )
-    last = df.groupBy(*part).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_last"))
+    # The last row keeps every column, so this branch needs exactly the columns
+    # of the main branch and the plan below both is shared (one scan, one
+    # shuffle) instead of being pruned into a second, different copy.
+    last = df.groupBy(*part).agg(
+        F.max_by(F.struct(*[F.col(c) for c in df.columns if c not in part]), ordering).alias("_all")
+    ).select(*part, F.struct(*[F.col(f"_all.{c}").alias(c) for c in cols]).alias("_last"))
     carry = last.select(
         *part, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry")
     )

@@ -86,3 +86,13 @@ def test_samples_rules_and_merge(spark):
     out = fd.extract(raw, fd.samples_feed(), AS_OF).orderBy("ingest_seq").collect()
     assert [(r.ingest_seq, r.smu, r.smu_unit) for r in out] == [(1, 1234.0, "H"), (2, 1234.0, "h"), (7, None, "H")]
     assert [r.ingest_seq for r in fd.rejected_meter_text(raw, AS_OF).collect()] == [7]
+
+
+def test_timestamp_parsing_strict_and_lenient(spark):
+    from fleetmeter.functions.timecols import parse_timestamps
+
+    df = spark.createDataFrame([("2025-01-02 03:04:05",), ("not a time",)], "t string")
+    lenient = parse_timestamps(df, "t", strict=False).collect()
+    assert [r.t for r in lenient] == [datetime(2025, 1, 2, 3, 4, 5)]
+    with pytest.raises(Exception):
+        parse_timestamps(df, "t", strict=True).collect()
