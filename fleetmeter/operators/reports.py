@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions import floor_days, round_half_even_1dp
 from fleetmeter.operators.dedupe import first_per_group
-from fleetmeter.operators.fingerprint import digest
+from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.usage import avg_col, newest_non_null
 from fleetmeter.settings import DEFAULT_SETTINGS, UsageSettings
 
@@ -101,7 +101,7 @@ def _report(clean: DataFrame, settings: UsageSettings, kind: str, nullable_score
         score = F.when(any_value, score)
     out = out.withColumn("weighted_avg_usage", score)
     hashed = [c for c in out.columns if c not in PAIR]
-    return out.withColumn("hash", digest(out, hashed))
+    return add_digest(out, hashed, "hash")
 
 
 def period_report(clean: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS, nullable_score: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetmeter.functions import strip_ws
 from fleetmeter.operators import usage
 from fleetmeter.operators.cleaning import add_whole_day_deltas, keep_plausible_rates
 from fleetmeter.operators.dedupe import first_per_group
-from fleetmeter.operators.fingerprint import digest
+from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.ingest import ingest_readings
 from fleetmeter.operators.reports import one_row_per_dbs_serial, ratio_report
 from fleetmeter.operators.series import BUCKET, bucket_of, reading_series
@@ -140,8 +140,7 @@ def clean_readings_daily(spark: SparkSession, base: str, as_of: datetime | None
     deltas = keep_plausible_rates(add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None), s)
     out = deltas.join(seen, "dbs_serial", "left").select(
         "feed", *READING_COLUMNS, "smu_diff", "days_diff", "daily_smu", "first_seen_ts")
-    hashed = [c for c in out.columns]
-    return out.withColumn("hash", digest(out, hashed))
+    return add_digest(out, out.columns, "hash")
 
 
 def ratio_report_one_per_dbs_serial(spark: SparkSession, base: str, as_of: datetime | None = None,

@@ -61,6 +61,6 @@ def test_number_rendering_is_shortest_round_trip(spark):
         if math.isfinite(v):
             values.append(v)
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(render_double("x")).collect()]
+    got = [r.text for r in render_double(df, "x").orderBy(F.monotonically_increasing_id()).collect()]
     bad = [(v, t) for v, t in zip(values, got) if t != repr(v)]
     assert bad == []
