@@ -79,7 +79,7 @@ def earlier_arrival_in_group(pdf: pd.DataFrame) -> pd.DataFrame:
     }).astype({"in_ts_us": "Int64"})
 
 
-def rollback_alerts(batch: DataFrame, earlier: DataFrame | None, bucket_days: int = 1) -> DataFrame:
+def rollback_alerts(batch: DataFrame, earlier: DataFrame | None, bucket_seconds: int = 3600) -> DataFrame:
     """Alerts for the rows of ``batch`` given the rows that arrived before it (``earlier``)."""
     # ship the group function itself, so executors need not have this package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,7 +96,7 @@ def rollback_alerts(batch: DataFrame, earlier: DataFrame | None, bucket_days: in
     probes = rows.select("ingest_seq", "serial", "reading_ts", "smu")
     if earlier is not None:
         cands = prepared(earlier).select("serial", "reading_ts", "smu")
-        probes = asof_latest(probes, cands, "serial", "reading_ts", "smu", bucket_days)
+        probes = asof_latest(probes, cands, "serial", "reading_ts", "smu", bucket_seconds)
     else:
         probes = probes.withColumn("asof_ts", F.lit(None).cast("timestamp_ntz")).withColumn("asof_value", F.lit(None).cast("double"))
     both = probes.join(within, "ingest_seq", "left")

@@ -68,7 +68,7 @@ def whole_day_deltas(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETT
         F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts")),
         F.col("ingest_seq"),
     ])
-    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_days)).repartition("dbs_serial", BUCKET)
+    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_seconds)).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), _priority_rank(F.col("source"), settings.source_priority), F.col("ingest_seq"),
     ]).select(*READING_COLUMNS, BUCKET)
@@ -139,7 +139,7 @@ def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSet
     )
 
 
-def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_days: int = 1) -> DataFrame:
+def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_seconds: int = 3600) -> DataFrame:
     """Fill null daily rates linearly by row position, forward only, at most ``limit`` in a row.
 
     Positions count rows in (reading_ts, ingest_seq) order per serial. The
@@ -148,7 +148,7 @@ def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_days: int = 1) -
     per-bucket table of row counts and edge values.
     """
     key = "dbs_serial"
-    df = masked.withColumn(BUCKET, bucket_of("reading_ts", bucket_days))
+    df = masked.withColumn(BUCKET, bucket_of("reading_ts", bucket_seconds))
     part = [key, BUCKET]
     w = Window.partitionBy(*part).orderBy("reading_ts", "ingest_seq")
     w_rev = Window.partitionBy(*part).orderBy(F.desc("reading_ts"), F.desc("ingest_seq"))

@@ -4,7 +4,7 @@ A machine's readings form a time series, and most usage rules compare a
 reading with the one before it. A plain ``Window.partitionBy(machine)`` would
 put all rows of a machine in one task, and one telematics unit can send a
 large share of all rows. Instead each series is cut into time buckets
-(``bucket_days`` wide): the predecessor inside a bucket comes from a window
+(``bucket_seconds`` wide, an hour by default): the predecessor inside a bucket comes from a window
 over (machine, bucket), and the first row of each bucket takes the last row of
 the machine's previous non-empty bucket from a small per-bucket table. Work per
 task is then bounded by one bucket of one machine, not by the machine.
@@ -24,14 +24,15 @@ from fleetmeter.functions import fractional_days
 BUCKET = "_bucket"
 
 
-def bucket_of(ts: Column | str, bucket_days: int) -> Column:
+def bucket_of(ts: Column | str, bucket_seconds: int) -> Column:
+    """Index of the ``bucket_seconds``-wide time slice holding ``ts`` (increasing with time)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    day = F.unix_date(F.to_date(ts))
-    return day if bucket_days == 1 else F.floor(day / F.lit(bucket_days)).cast("int")
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.floor(seconds / F.lit(bucket_seconds)).cast("long")
 
 
-def with_bucket(df: DataFrame, ts: str = "reading_ts", bucket_days: int = 1) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(ts, bucket_days))
+def with_bucket(df: DataFrame, ts: str = "reading_ts", bucket_seconds: int = 3600) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(ts, bucket_seconds))
 
 
 def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
@@ -68,7 +69,7 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: l
 
 
 def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
-                      bucket_days: int = 1) -> DataFrame:
+                      bucket_seconds: int = 3600) -> DataFrame:
     """One reading per (key, reading_ts), after dropping re-sent readings.
 
     First the earliest arrival per (key, reading_ts, smu) is kept; then per
@@ -77,7 +78,7 @@ def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "
     counts the rows merged. Rows with a null key are ignored. The result
     carries the bucket column and is hash-partitioned by (key, bucket).
     """
-    df = with_bucket(ingested.where(F.col(key).isNotNull()), "reading_ts", bucket_days)
+    df = with_bucket(ingested.where(F.col(key).isNotNull()), "reading_ts", bucket_seconds)
     df = df.repartition(key, BUCKET)
     first = df.groupBy(key, BUCKET, "reading_ts", "smu").agg(
         F.min(F.struct("ingest_seq", partner, "source")).alias("_f")
@@ -139,14 +140,14 @@ def credit_intervals(flagged: DataFrame, key: str = "serial", cap_hours_per_day:
 
 
 def reading_series(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
-                   bucket_days: int = 1, cap_hours_per_day: float = 24.0) -> DataFrame:
+                   bucket_seconds: int = 3600, cap_hours_per_day: float = 24.0) -> DataFrame:
     """Collapsed, flagged series with interval credits: the basis of the usage jobs."""
-    collapsed = collapse_instants(ingested, key, partner, bucket_days)
+    collapsed = collapse_instants(ingested, key, partner, bucket_seconds)
     return credit_intervals(flag_rollbacks(collapsed, key), key, cap_hours_per_day)
 
 
 def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, value: str,
-                bucket_days: int = 1) -> DataFrame:
+                bucket_seconds: int = 3600) -> DataFrame:
     """For each probe row, the candidate of the same key with the newest ts <= the probe's ts.
 
     Ties at that ts go to the largest value. Adds ``asof_ts`` and
@@ -159,7 +160,7 @@ def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, val
     for name, dtype in probes.dtypes:
         if name not in (key, ts):
             c = c.withColumn(name, F.lit(None).cast(dtype))
-    merged = with_bucket(p.unionByName(c), ts, bucket_days)
+    merged = with_bucket(p.unionByName(c), ts, bucket_seconds)
     part = [key, BUCKET]
     w = Window.partitionBy(*part).orderBy(F.col(ts), F.col("_kind"), F.col("_cv")).rowsBetween(Window.unboundedPreceding, 0)
     cand = F.when(F.col("_kind") == 0, F.struct(F.col(ts).alias("t"), F.col("_cv").alias("v")))

@@ -97,7 +97,7 @@ def usage_summary(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTING
     readings whose both ends lie in [as_of - N days, as_of]. Machines without
     a positive weighted score are dropped (unless settings say otherwise).
     """
-    series = reading_series(ingested, key, partner, settings.bucket_days, settings.interval_cap_hours)
+    series = reading_series(ingested, key, partner, settings.bucket_seconds, settings.interval_cap_hours)
     return summarize_series(series, settings, key, partner)
 
 
@@ -106,7 +106,7 @@ def capped_window_usage(ingested: DataFrame, settings: UsageSettings = DEFAULT_S
 
     Covers every non-null serial, idle ones included.
     """
-    series = reading_series(ingested, "serial", "dbs_serial", settings.bucket_days, settings.interval_cap_hours)
+    series = reading_series(ingested, "serial", "dbs_serial", settings.bucket_seconds, settings.interval_cap_hours)
     as_of = ts_lit(settings.as_of)
     cols = []
     for n in settings.windows:

@@ -46,7 +46,7 @@ def mask_iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
 def interpolate_rate(spark: SparkSession, base: str) -> DataFrame:
     s = settings_for()
     masked = cleaning.mask_iqr_outliers(cleaning.whole_day_deltas(ingested(spark, base), s))
-    return cleaning.interpolate_rate(masked, bucket_days=s.bucket_days)
+    return cleaning.interpolate_rate(masked, bucket_seconds=s.bucket_seconds)
 
 
 def clean_readings_by_meter(spark: SparkSession, base: str) -> DataFrame:

@@ -72,7 +72,7 @@ def usage_summary_from_feeds(spark: SparkSession, base: str, as_of: datetime | N
     ranked = staged.withColumn("feed_rank", fd.feed_rank("feed"))
     ing = ingest_readings(ranked, order_cols=("feed_rank", "ingest_seq"))
     arrival = ing.withColumn("ingest_seq", F.struct("feed_rank", "ingest_seq")).drop("feed_rank")
-    series = reading_series(arrival, "serial", "dbs_serial", s.bucket_days, s.interval_cap_hours)
+    series = reading_series(arrival, "serial", "dbs_serial", s.bucket_seconds, s.interval_cap_hours)
     summary = usage.summarize_series(series, s).select(*USAGE_SUMMARY.fieldNames())
     replace_table(summary, f"{root}/usage_summary")
     return read_current(spark, f"{root}/usage_summary")
@@ -133,7 +133,7 @@ def clean_readings_daily(spark: SparkSession, base: str, as_of: datetime | None
         F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts")),
         F.col("_rank"), F.col("ingest_seq"),
     ])
-    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", s.bucket_days)).repartition("dbs_serial", BUCKET)
+    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", s.bucket_seconds)).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), F.col("_rank"), F.col("ingest_seq"),
     ]).select("feed", *READING_COLUMNS, BUCKET)

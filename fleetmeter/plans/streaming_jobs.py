@@ -52,7 +52,7 @@ def incremental_usage_refresh(spark: SparkSession, base: str, as_of: datetime |
     root = output_root(spark, "incremental_usage_refresh", out, base)
 
     def compute(rows: DataFrame) -> DataFrame:
-        series = reading_series(ingest_readings(rows), "serial", "dbs_serial", s.bucket_days, s.interval_cap_hours)
+        series = reading_series(ingest_readings(rows), "serial", "dbs_serial", s.bucket_seconds, s.interval_cap_hours)
         return summarize_series(series, s).select(*USAGE_SUMMARY.fieldNames())
 
     handler = landing.refresh_handler(f"{root}/landed", f"{root}/summary", compute)
@@ -63,6 +63,6 @@ def incremental_usage_refresh(spark: SparkSession, base: str, as_of: datetime |
 def stream_rollback_alerts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Alerts on landed readings lower than the machine's latest earlier-arrived reading."""
     root = output_root(spark, "stream_rollback_alerts", out, base)
-    handler = landing.alert_handler(f"{root}/landed", f"{root}/alerts", settings_for().bucket_days)
+    handler = landing.alert_handler(f"{root}/landed", f"{root}/alerts", settings_for().bucket_seconds)
     landing.run_stream(_stream(spark, base), handler, f"{root}/_checkpoint").awaitTermination()
     return landing.alerts_table(spark, f"{root}/alerts")

@@ -19,7 +19,7 @@ from fleetmeter.sources.sinks import read_current, replace_table
 
 def _series(spark: SparkSession, base: str, as_of=None, key: str = "serial", partner: str = "dbs_serial"):
     s = settings_for(as_of)
-    return reading_series(ingested(spark, base), key, partner, s.bucket_days, s.interval_cap_hours), s
+    return reading_series(ingested(spark, base), key, partner, s.bucket_seconds, s.interval_cap_hours), s
 
 
 def read_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -47,7 +47,7 @@ def dedupe(spark: SparkSession, base: str) -> DataFrame:
 def collapse_timestamp(spark: SparkSession, base: str) -> DataFrame:
     """One reading per machine and instant: highest value, latest dealer serial and source."""
     s = settings_for()
-    c = collapse_instants(ingested(spark, base), "serial", "dbs_serial", s.bucket_days)
+    c = collapse_instants(ingested(spark, base), "serial", "dbs_serial", s.bucket_seconds)
     return c.select("serial", "reading_ts", "smu", "dbs_serial", "source", "readings")
 
 
@@ -75,7 +75,7 @@ def usage_summary_as_loaded(spark: SparkSession, base: str, as_of: datetime | No
 
     s = settings_for(as_of)
     raw = table(spark, base, "meter_readings").where(F.col("loaded_at") <= ts_lit(s.as_of))
-    series = reading_series(ingest(raw), "serial", "dbs_serial", s.bucket_days, s.interval_cap_hours)
+    series = reading_series(ingest(raw), "serial", "dbs_serial", s.bucket_seconds, s.interval_cap_hours)
     return usage.summarize_series(series, s)
 
 

@@ -36,9 +36,11 @@ class UsageSettings:
     smu_range: plausible meter range used by the cleaning jobs.
     rate_range: plausible daily-rate range used by the cleaning jobs.
     source_priority: tie-break order of sources for equal readings.
-    bucket_days: time grain that splits each machine's series into
+    bucket_seconds: time grain that splits each machine's series into
         independently processed slices, so one machine with a huge share of
-        the rows is spread over many tasks.
+        the rows is spread over many tasks. An hour keeps a slice of even a
+        machine sending a third of all rows to a small fraction of the data,
+        while a machine reporting daily has about one row per slice.
     drop_unscored: drop machines whose weighted score is missing.
     """
 
@@ -50,7 +52,7 @@ class UsageSettings:
     smu_range: tuple[float, float] = (1.0, 200000.0)
     rate_range: tuple[float, float] = (0.0, 24.0)
     source_priority: tuple[str, ...] = SOURCE_PRIORITY
-    bucket_days: int = 1
+    bucket_seconds: int = 3600
     drop_unscored: bool = True
 
     def with_as_of(self, as_of: datetime | str) -> "UsageSettings":

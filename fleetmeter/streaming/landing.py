@@ -153,7 +153,7 @@ def refresh_handler(landed_root: str, table_root: str,
 
 # ------------------------------------------------------------------ alerts
 
-def alert_handler(landed_root: str, alerts_root: str, bucket_days: int = 1) -> Callable[[DataFrame, int], None]:
+def alert_handler(landed_root: str, alerts_root: str, bucket_seconds: int = 3600) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler writing rollback alerts for the batch, then landing it.
 
     Alerts go to the batch's own partition of the alert table; a replayed
@@ -170,7 +170,7 @@ def alert_handler(landed_root: str, alerts_root: str, bucket_days: int = 1) -> C
             earlier = (spark.read.parquet(landed_root).where(F.col("batch_id") < batch_id)
                        .join(F.broadcast(buckets), "serial_bucket", "left_semi")
                        .select(*METER_READINGS.fieldNames()))
-        alerts = rollback_alerts(batch, earlier, bucket_days)
+        alerts = rollback_alerts(batch, earlier, bucket_seconds)
         (alerts.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(alerts_root))

@@ -49,7 +49,7 @@ def test_interpolation_case_l(spark):
 
 def test_interpolation_case_m_across_buckets(spark):
     values = [0.0] + [None] * 12 + [13.0]
-    out = cleaning.interpolate_rate(_rates(spark, values), bucket_days=2).orderBy("ingest_seq").collect()
+    out = cleaning.interpolate_rate(_rates(spark, values), bucket_seconds=2 * 86400).orderBy("ingest_seq").collect()
     got = [r.daily_smu for r in out]
     assert got[:11] == [float(i) for i in range(11)]
     assert got[11:] == [None, None, 13.0]

@@ -75,7 +75,7 @@ def test_series_split_over_many_buckets_gives_same_result(spark):
     rows += [("SN1", -150, 500)]  # a rollback in the middle
     df = ingest_readings(readings(spark, rows))
     daily = usage_summary(df, S).collect()
-    coarse = usage_summary(df, S.__class__(**{**S.__dict__, "bucket_days": 400})).collect()
+    coarse = usage_summary(df, S.__class__(**{**S.__dict__, "bucket_seconds": 400 * 86400})).collect()
     assert len(daily) == len(coarse) == 1
     for c in daily[0].asDict():
         a, b = daily[0][c], coarse[0][c]
