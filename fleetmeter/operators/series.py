@@ -96,54 +96,95 @@ def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "
     )
 
 
-def flag_rollbacks(collapsed: DataFrame, key: str = "serial") -> DataFrame:
-    """Add smu_diff, time_diff (fractional days) and is_suspicious.
-
-    A reading is suspicious when it is below its immediate predecessor;
-    false when either reading is null.
+def flag_and_credit(collapsed: DataFrame, key: str = "serial", cap_hours_per_day: float = 24.0) -> DataFrame:
+    """Rollback flags and interval credits in one pass over each series slice.
+
+    Adds prev_reading_ts, prev_smu, smu_diff, time_diff (fractional days) and
+    is_suspicious (the reading is below its immediate predecessor; false when
+    either is null). For non-rollback readings also start_ts, start_smu, days
+    and credit: the interval from the previous non-rollback reading, credited
+    with the meter rise clipped to [0, cap x days] (0 when either reading is
+    null).
+
+    One window over (key, slice) gives each row its predecessor inside the
+    slice and the latest earlier non-rollback row among the slice's later
+    rows. Whether a slice's first row is a rollback depends on the previous
+    slice, so a per-slice table (first row, last row, last non-rollback row)
+    is chained over slices with a window on the key and joined back once.
     """
-    df = previous_in_series(collapsed, [key], ["reading_ts"], ["reading_ts", "smu"])
-    smu_diff = F.col("smu") - F.col("prev_smu")
-    return df.select(
-        *collapsed.columns,
-        F.col("prev_reading_ts"),
-        F.col("prev_smu"),
-        smu_diff.alias("smu_diff"),
-        fractional_days("prev_reading_ts", "reading_ts").alias("time_diff"),
-        F.coalesce(smu_diff < F.lit(0.0), F.lit(False)).alias("is_suspicious"),
+    part = [key, BUCKET]
+    w = Window.partitionBy(*part).orderBy("reading_ts")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    point = F.struct(F.col("reading_ts").alias("t"), F.col("smu").alias("v"))
+    rn = F.row_number().over(w)
+    inner = collapsed.select(
+        "*",
+        rn.alias("_rn"),
+        F.lag(point).over(w).alias("_in_prev"),
     )
-
-
-def credit_intervals(flagged: DataFrame, key: str = "serial", cap_hours_per_day: float = 24.0) -> DataFrame:
-    """Pair each non-rollback reading with the previous non-rollback reading.
-
-    Adds start_ts, start_smu, days and credit to every row; they are only
-    meaningful on rows with is_suspicious false (rollback rows are paired
-    among themselves and must be ignored). credit is the meter rise clipped to
-    [0, cap x days], and 0 when either reading is null.
-    """
-    df = previous_in_series(flagged, [key, "is_suspicious"], ["reading_ts"], ["reading_ts", "smu"], prefix="_ok_")
-    days = fractional_days("_ok_reading_ts", "reading_ts")
-    rise = F.col("smu") - F.col("_ok_smu")
+    sus_in = F.coalesce(F.col("smu") < F.col("_in_prev.v"), F.lit(False))
+    inner = inner.withColumn("_sus_in", F.when(F.col("_rn") > 1, sus_in))
+    ok_later = F.when((F.col("_rn") > 1) & ~F.col("_sus_in"), point)
+    inner = inner.withColumn("_ok_in", F.last(ok_later, ignorenulls=True).over(before))
+
+    # Per slice: first row, last row, last non-rollback row after the first.
+    # Every column is carried into the aggregate so this branch shares the
+    # plan (and the shuffle) below it with the main branch.
+    rest = [c for c in inner.columns if c not in part]
+    slices = inner.groupBy(*part).agg(
+        F.min_by(F.struct(*rest), F.col("reading_ts")).alias("_first_row"),
+        F.max_by(point, F.col("reading_ts")).alias("_last"),
+        F.max_by(ok_later, F.when(ok_later.isNotNull(), F.col("reading_ts"))).alias("_l1"),
+    ).select(*part, F.struct(F.col("_first_row.reading_ts").alias("t"), F.col("_first_row.smu").alias("v")).alias("_first"),
+             "_last", "_l1")
+    ws = Window.partitionBy(key).orderBy(BUCKET)
+    carried = slices.withColumn("_carry", F.lag("_last").over(ws))
+    carried = carried.withColumn("_fsus", F.coalesce(F.col("_first.v") < F.col("_carry.v"), F.lit(False)))
+    last_ok = F.coalesce(F.col("_l1"), F.when(~F.col("_fsus"), F.col("_first")))
+    carried = carried.withColumn("_carry_ok", F.last(last_ok, ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)))
+    carried = carried.select(*part, "_first", "_carry", "_fsus", "_carry_ok")
+
+    j = inner.join(carried, part, "left")
+    first = F.col("_rn") == 1
+    prev = F.when(first, F.col("_carry")).otherwise(F.col("_in_prev"))
+    sus = F.when(first, F.col("_fsus")).otherwise(F.col("_sus_in"))
+    prev_ok = F.when(first, F.col("_carry_ok")).otherwise(
+        F.coalesce(F.col("_ok_in"), F.when(~F.col("_fsus"), F.col("_first")), F.col("_carry_ok")))
+    j = j.withColumn("_prev", prev).withColumn("is_suspicious", sus).withColumn("_pok", prev_ok)
+
+    smu_diff = F.col("smu") - F.col("_prev.v")
+    days = fractional_days(F.col("_pok.t"), F.col("reading_ts"))
+    rise = F.col("smu") - F.col("_pok.v")
     credit = F.when(
-        F.col("smu").isNotNull() & F.col("_ok_smu").isNotNull(),
+        F.col("smu").isNotNull() & F.col("_pok.v").isNotNull(),
         F.least(F.greatest(rise, F.lit(0.0)), F.lit(float(cap_hours_per_day)) * days),
     ).otherwise(F.lit(0.0))
-    ok = ~F.col("is_suspicious") & F.col("_ok_reading_ts").isNotNull()
-    return df.select(
-        *flagged.columns,
-        F.when(ok, F.col("_ok_reading_ts")).alias("start_ts"),
-        F.when(ok, F.col("_ok_smu")).alias("start_smu"),
+    ok = ~F.col("is_suspicious") & F.col("_pok.t").isNotNull()
+    return j.select(
+        *collapsed.columns,
+        F.col("_prev.t").alias("prev_reading_ts"),
+        F.col("_prev.v").alias("prev_smu"),
+        smu_diff.alias("smu_diff"),
+        fractional_days(F.col("_prev.t"), F.col("reading_ts")).alias("time_diff"),
+        "is_suspicious",
+        F.when(ok, F.col("_pok.t")).alias("start_ts"),
+        F.when(ok, F.col("_pok.v")).alias("start_smu"),
         F.when(ok, days).alias("days"),
         F.when(ok, credit).alias("credit"),
     )
 
 
+def flag_rollbacks(collapsed: DataFrame, key: str = "serial") -> DataFrame:
+    """The collapsed series with smu_diff, time_diff and is_suspicious."""
+    out = flag_and_credit(collapsed, key)
+    return out.drop("start_ts", "start_smu", "days", "credit")
+
+
 def reading_series(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
                    bucket_seconds: int = 3600, cap_hours_per_day: float = 24.0) -> DataFrame:
     """Collapsed, flagged series with interval credits: the basis of the usage jobs."""
     collapsed = collapse_instants(ingested, key, partner, bucket_seconds)
-    return credit_intervals(flag_rollbacks(collapsed, key), key, cap_hours_per_day)
+    return flag_and_credit(collapsed, key, cap_hours_per_day)
 
 
 def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, value: str,

@@ -80,3 +80,26 @@ def test_series_split_over_many_buckets_gives_same_result(spark):
     for c in daily[0].asDict():
         a, b = daily[0][c], coarse[0][c]
         assert (math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) else a == b), c
+
+
+def test_flags_and_credits_do_not_depend_on_slice_width(spark):
+    import random
+
+    from fleetmeter.operators.series import collapse_instants, flag_and_credit
+
+    rng = random.Random(5)
+    rows, smu = [], 1000.0
+    for i in range(400):
+        smu += rng.choice([0, 0.5, 3, 10, 30, -40])  # made-up meter walk with drops
+        value = None if rng.random() < 0.05 else smu
+        rows.append(("SN1", -60 + i * rng.choice([0.01, 0.1, 0.3]), value))
+    df = ingest_readings(readings(spark, rows))
+    results = []
+    for width in (600, 3600, 86400, 400 * 86400):
+        out = flag_and_credit(collapse_instants(df, bucket_seconds=width)).drop("_bucket")
+        results.append(sorted(tuple(r) for r in out.collect()))
+    for other in results[1:]:
+        assert len(other) == len(results[0])
+        for a, b in zip(results[0], other):
+            assert all((x == y) or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12))
+                       for x, y in zip(a, b))
