@@ -56,6 +56,35 @@ def add_whole_day_deltas(df: DataFrame, key: str, order: list[str], bucket: Colu
     )
 
 
+def _newest_first() -> Column:
+    """Order key that puts the newest reading_ts first."""
+    return F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts"))
+
+
+def newest_per_meter_value(df: DataFrame, tie_break: list[Column] | None = None) -> DataFrame:
+    """Per (dbs_serial, smu) the newest row; ``_min_ts`` keeps the group's earliest reading_ts.
+
+    Carrying the earliest time lets the first-seen date come from this
+    (already reduced) table instead of a second pass over the input.
+    """
+    order = [_newest_first(), *(tie_break or []), F.col("ingest_seq")]
+    return first_per_group(df, ["dbs_serial", "smu"], order, [F.min("reading_ts").alias("_min_ts")])
+
+
+def first_seen_from(newest: DataFrame) -> DataFrame:
+    return newest.groupBy("dbs_serial").agg(F.min("_min_ts").alias("first_seen_ts"))
+
+
+def _whole_day_deltas(ingested: DataFrame, settings: UsageSettings) -> tuple[DataFrame, DataFrame]:
+    newest = newest_per_meter_value(plausible(ingested, settings))
+    seen = first_seen_from(newest)
+    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_seconds)).repartition("dbs_serial", BUCKET)
+    best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
+        -F.col("smu"), _priority_rank(F.col("source"), settings.source_priority), F.col("ingest_seq"),
+    ]).select(*READING_COLUMNS, BUCKET)
+    return add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None), seen
+
+
 def whole_day_deltas(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One reading per meter value and instant per dealer serial, with deltas and rates.
 
@@ -63,16 +92,7 @@ def whole_day_deltas(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETT
     reading_ts) the largest smu, ties by source priority then first arrival.
     Deltas are taken in time order; the first row of a serial has nulls.
     """
-    df = plausible(ingested, settings)
-    newest = first_per_group(df, ["dbs_serial", "smu"], [
-        F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts")),
-        F.col("ingest_seq"),
-    ])
-    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_seconds)).repartition("dbs_serial", BUCKET)
-    best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
-        -F.col("smu"), _priority_rank(F.col("source"), settings.source_priority), F.col("ingest_seq"),
-    ]).select(*READING_COLUMNS, BUCKET)
-    return add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None)
+    return _whole_day_deltas(ingested, settings)[0]
 
 
 def with_first_seen(df: DataFrame, seen: DataFrame) -> DataFrame:
@@ -88,8 +108,8 @@ def keep_plausible_rates(df: DataFrame, settings: UsageSettings = DEFAULT_SETTIN
 
 def clean_readings(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Whole-day deltas with plausible rates, plus each serial's first-seen date."""
-    deltas = keep_plausible_rates(whole_day_deltas(ingested, settings), settings)
-    out = with_first_seen(deltas, first_seen(ingested, settings))
+    deltas, seen = _whole_day_deltas(ingested, settings)
+    out = with_first_seen(keep_plausible_rates(deltas, settings), seen)
     return out.select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
 
 
@@ -101,11 +121,8 @@ def clean_readings_by_meter(ingested: DataFrame, settings: UsageSettings = DEFAU
     m = its lowest remaining smu and keeps its largest smu; rows are then
     ordered by m, so elapsed days between neighbours may be negative.
     """
-    df = plausible(ingested, settings)
-    newest = first_per_group(df, ["dbs_serial", "smu"], [
-        F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts")),
-        F.col("ingest_seq"),
-    ])
+    newest = newest_per_meter_value(plausible(ingested, settings))
+    seen = first_seen_from(newest)
     per_instant = newest.groupBy("dbs_serial", "reading_ts").agg(
         F.min("smu").alias("_m"),
         F.min(F.struct((-F.col("smu")).alias("_o"), F.col("ingest_seq"), *[F.col(c) for c in READING_COLUMNS
@@ -114,7 +131,7 @@ def clean_readings_by_meter(ingested: DataFrame, settings: UsageSettings = DEFAU
     bucket = F.floor(F.col("_m") / F.lit(float(meter_bucket_hours))).cast("long")
     deltas = add_whole_day_deltas(per_instant.select(*READING_COLUMNS, "_m"), "dbs_serial", ["_m", "reading_ts"], bucket)
     kept = keep_plausible_rates(deltas, settings)
-    return with_first_seen(kept, first_seen(ingested, settings)).select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
+    return with_first_seen(kept, seen).select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
 
 
 def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from fleetmeter.schema import READING_COLUMNS
 
 
-def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def first_per_group(df: DataFrame, keys: list[str], order: list[Column], extra: list[Column] | None = None) -> DataFrame:
     """Keep one whole row per ``keys``: the smallest by ``order``.
 
     ``order`` must make rows unique within a group (end it with a unique
     column such as ingest_seq). Implemented as ``min`` of a struct whose
     leading fields are the order, which aggregates partially on the map side.
+    ``extra`` aggregates over the whole group are added as further columns.
     """
     cols = df.columns
     rest = [c for c in cols if c not in keys]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
-    agg = df.groupBy(*keys).agg(F.min(packed).alias("_row"))
-    return agg.select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in cols])
+    extra = extra or []
+    agg = df.groupBy(*keys).agg(F.min(packed).alias("_row"), *extra)
+    extra_names = [c for c in agg.columns if c not in keys and c != "_row"]
+    return agg.select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in cols], *extra_names)
 
 
 def dedupe_readings(ingested: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions import strip_ws
 from fleetmeter.operators import usage
-from fleetmeter.operators.cleaning import add_whole_day_deltas, keep_plausible_rates
+from fleetmeter.operators.cleaning import (
+    add_whole_day_deltas,
+    first_seen_from,
+    keep_plausible_rates,
+    newest_per_meter_value,
+)
 from fleetmeter.operators.dedupe import first_per_group
 from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.ingest import ingest_readings
@@ -128,11 +133,8 @@ def clean_readings_daily(spark: SparkSession, base: str, as_of: datetime | None
     for p in parts[1:]:
         df = df.unionByName(p)
     df = df.where(F.col("smu").between(lo, hi) & F.col("dbs_serial").isNotNull())
-    seen = df.groupBy("dbs_serial").agg(F.min("reading_ts").alias("first_seen_ts"))
-    newest = first_per_group(df, ["dbs_serial", "smu"], [
-        F.lit(0) - F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reading_ts")),
-        F.col("_rank"), F.col("ingest_seq"),
-    ])
+    newest = newest_per_meter_value(df, tie_break=[F.col("_rank")])
+    seen = first_seen_from(newest)
     newest = newest.withColumn(BUCKET, bucket_of("reading_ts", s.bucket_seconds)).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), F.col("_rank"), F.col("ingest_seq"),
