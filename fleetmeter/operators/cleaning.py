@@ -1,10 +1,10 @@
 """Cleaning of readings per dealer-system serial: whole-day deltas and daily rates.
 
 These operators back the report jobs. The series steps reuse the bucketed
-predecessor lookup of ``series``; values that need a machine-wide statistic
-(first-seen date, quartiles) come from a per-machine aggregation joined back
-on the key, which adaptive execution broadcasts when small and splits when a
-key is skewed.
+predecessor lookup of ``series``; the first-seen date rides on its per-slice
+table. Quartiles come from a per-machine aggregation joined back on the key,
+which adaptive execution broadcasts when small and splits when a key is
+skewed.
 """
 
 from __future__ import annotations
@@ -38,18 +38,23 @@ def daily_rate(smu_diff: Column, days_diff: Column) -> Column:
     return F.when(days_diff != 0, smu_diff / days_diff.cast("double")).otherwise(smu_diff)
 
 
-def add_whole_day_deltas(df: DataFrame, key: str, order: list[str], bucket: Column | None) -> DataFrame:
+def add_whole_day_deltas(df: DataFrame, key: str, order: list[str], bucket: Column | None,
+                         first_seen_of: str | None = None) -> DataFrame:
     """smu_diff, days_diff (floored) and daily_smu against the previous row of the series.
 
     ``bucket`` gives the series slice of each row; None when ``df`` already
-    carries the bucket column (and is partitioned by key and bucket).
+    carries the bucket column (and is partitioned by key and bucket). With
+    ``first_seen_of``, first_seen_ts is the minimum of that column over the
+    serial (dropped from the output).
     """
     with_b = df if bucket is None else df.withColumn(BUCKET, bucket)
-    prev = previous_in_series(with_b, [key], order, ["reading_ts", "smu"])
+    key_min = {"first_seen_ts": first_seen_of} if first_seen_of else None
+    prev = previous_in_series(with_b, [key], order, ["reading_ts", "smu"], key_min=key_min)
     smu_diff = F.col("smu") - F.col("prev_smu")
     days = floor_days("prev_reading_ts", "reading_ts")
     return prev.select(
-        *[c for c in df.columns if c != BUCKET],
+        *[c for c in df.columns if c not in (BUCKET, first_seen_of)],
+        *(["first_seen_ts"] if first_seen_of else []),
         smu_diff.alias("smu_diff"),
         days.alias("days_diff"),
         daily_rate(smu_diff, days).alias("daily_smu"),
@@ -64,25 +69,22 @@ def _newest_first() -> Column:
 def newest_per_meter_value(df: DataFrame, tie_break: list[Column] | None = None) -> DataFrame:
     """Per (dbs_serial, smu) the newest row; ``_min_ts`` keeps the group's earliest reading_ts.
 
-    Carrying the earliest time lets the first-seen date come from this
-    (already reduced) table instead of a second pass over the input.
+    Carrying the earliest time lets the first-seen date travel with the rows
+    instead of needing a second pass over the input.
     """
     order = [_newest_first(), *(tie_break or []), F.col("ingest_seq")]
     return first_per_group(df, ["dbs_serial", "smu"], order, [F.min("reading_ts").alias("_min_ts")])
 
 
-def first_seen_from(newest: DataFrame) -> DataFrame:
-    return newest.groupBy("dbs_serial").agg(F.min("_min_ts").alias("first_seen_ts"))
-
-
-def _whole_day_deltas(ingested: DataFrame, settings: UsageSettings) -> tuple[DataFrame, DataFrame]:
+def _whole_day_deltas(ingested: DataFrame, settings: UsageSettings, with_seen: bool) -> DataFrame:
     newest = newest_per_meter_value(plausible(ingested, settings))
-    seen = first_seen_from(newest)
     newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_seconds)).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), _priority_rank(F.col("source"), settings.source_priority), F.col("ingest_seq"),
-    ]).select(*READING_COLUMNS, BUCKET)
-    return add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None), seen
+    ], [F.min("_min_ts").alias("_seen")]).select(*READING_COLUMNS, BUCKET, "_seen")
+    if not with_seen:
+        best = best.drop("_seen")
+    return add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None, "_seen" if with_seen else None)
 
 
 def whole_day_deltas(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -92,13 +94,7 @@ def whole_day_deltas(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETT
     reading_ts) the largest smu, ties by source priority then first arrival.
     Deltas are taken in time order; the first row of a serial has nulls.
     """
-    return _whole_day_deltas(ingested, settings)[0]
-
-
-def with_first_seen(df: DataFrame, seen: DataFrame) -> DataFrame:
-    return df.join(seen.select("dbs_serial", "first_seen_ts"), "dbs_serial", "left").select(
-        *df.columns, "first_seen_ts"
-    )
+    return _whole_day_deltas(ingested, settings, with_seen=False)
 
 
 def keep_plausible_rates(df: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -108,8 +104,7 @@ def keep_plausible_rates(df: DataFrame, settings: UsageSettings = DEFAULT_SETTIN
 
 def clean_readings(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Whole-day deltas with plausible rates, plus each serial's first-seen date."""
-    deltas, seen = _whole_day_deltas(ingested, settings)
-    out = with_first_seen(keep_plausible_rates(deltas, settings), seen)
+    out = keep_plausible_rates(_whole_day_deltas(ingested, settings, with_seen=True), settings)
     return out.select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
 
 
@@ -122,16 +117,17 @@ def clean_readings_by_meter(ingested: DataFrame, settings: UsageSettings = DEFAU
     ordered by m, so elapsed days between neighbours may be negative.
     """
     newest = newest_per_meter_value(plausible(ingested, settings))
-    seen = first_seen_from(newest)
     per_instant = newest.groupBy("dbs_serial", "reading_ts").agg(
         F.min("smu").alias("_m"),
+        F.min("_min_ts").alias("_seen"),
         F.min(F.struct((-F.col("smu")).alias("_o"), F.col("ingest_seq"), *[F.col(c) for c in READING_COLUMNS
                                                                          if c not in ("dbs_serial", "reading_ts", "ingest_seq")])).alias("_r"),
-    ).select("dbs_serial", "reading_ts", "_m", "_r.*").drop("_o")
+    ).select("dbs_serial", "reading_ts", "_m", "_seen", "_r.*").drop("_o")
     bucket = F.floor(F.col("_m") / F.lit(float(meter_bucket_hours))).cast("long")
-    deltas = add_whole_day_deltas(per_instant.select(*READING_COLUMNS, "_m"), "dbs_serial", ["_m", "reading_ts"], bucket)
+    deltas = add_whole_day_deltas(per_instant.select(*READING_COLUMNS, "_m", "_seen"), "dbs_serial",
+                                  ["_m", "reading_ts"], bucket, "_seen")
     kept = keep_plausible_rates(deltas, settings)
-    return with_first_seen(kept, seen).select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
+    return kept.select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
 
 
 def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:

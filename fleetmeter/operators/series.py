@@ -36,7 +36,7 @@ def with_bucket(df: DataFrame, ts: str = "reading_ts", bucket_seconds: int = 360
 
 
 def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                       prefix: str = "prev_") -> DataFrame:
+                       prefix: str = "prev_", key_min: dict[str, str] | None = None) -> DataFrame:
     """Add ``prefix + c`` holding column c of the previous row of the series.
 
     The series is ``keys`` ordered by ``order`` (which must be unique within
@@ -54,15 +54,20 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: l
     # The last row keeps every column, so this branch needs exactly the columns
     # of the main branch and the plan below both is shared (one scan, one
     # shuffle) instead of being pruned into a second, different copy.
+    key_min = key_min or {}
     last = df.groupBy(*part).agg(
-        F.max_by(F.struct(*[F.col(c) for c in df.columns if c not in part]), ordering).alias("_all")
-    ).select(*part, F.struct(*[F.col(f"_all.{c}").alias(c) for c in cols]).alias("_last"))
+        F.max_by(F.struct(*[F.col(c) for c in df.columns if c not in part]), ordering).alias("_all"),
+        *[F.min(c).alias(f"_min_{name}") for name, c in key_min.items()],
+    ).select(*part, F.struct(*[F.col(f"_all.{c}").alias(c) for c in cols]).alias("_last"),
+             *[f"_min_{name}" for name in key_min])
     carry = last.select(
-        *part, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry")
+        *part, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"),
+        *[F.min(f"_min_{name}").over(Window.partitionBy(*keys)).alias(name) for name in key_min],
     )
     joined = inner.join(carry, part, "left")
     return joined.select(
         *df.columns,
+        *list(key_min),
         *[F.when(F.col("_first_in_bucket"), F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
           for c in cols],
     )

@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions import strip_ws
 from fleetmeter.operators import usage
-from fleetmeter.operators.cleaning import (
-    add_whole_day_deltas,
-    first_seen_from,
-    keep_plausible_rates,
-    newest_per_meter_value,
-)
+from fleetmeter.operators.cleaning import add_whole_day_deltas, keep_plausible_rates, newest_per_meter_value
 from fleetmeter.operators.dedupe import first_per_group
 from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.ingest import ingest_readings
@@ -134,14 +129,12 @@ def clean_readings_daily(spark: SparkSession, base: str, as_of: datetime | None
         df = df.unionByName(p)
     df = df.where(F.col("smu").between(lo, hi) & F.col("dbs_serial").isNotNull())
     newest = newest_per_meter_value(df, tie_break=[F.col("_rank")])
-    seen = first_seen_from(newest)
     newest = newest.withColumn(BUCKET, bucket_of("reading_ts", s.bucket_seconds)).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), F.col("_rank"), F.col("ingest_seq"),
-    ]).select("feed", *READING_COLUMNS, BUCKET)
-    deltas = keep_plausible_rates(add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None), s)
-    out = deltas.join(seen, "dbs_serial", "left").select(
-        "feed", *READING_COLUMNS, "smu_diff", "days_diff", "daily_smu", "first_seen_ts")
+    ], [F.min("_min_ts").alias("_seen")]).select("feed", *READING_COLUMNS, BUCKET, "_seen")
+    deltas = keep_plausible_rates(add_whole_day_deltas(best, "dbs_serial", ["reading_ts"], None, "_seen"), s)
+    out = deltas.select("feed", *READING_COLUMNS, "smu_diff", "days_diff", "daily_smu", "first_seen_ts")
     return add_digest(out, out.columns, "hash")
 
 
