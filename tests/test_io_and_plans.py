@@ -85,3 +85,23 @@ def test_usage_summary_shuffles_full_rows_twice_at_most(spark):
     plan = usage_summary(ingest_readings(raw))._jdf.queryExecution().sparkPlan().toString()
     exchanges = plan.count("Exchange hashpartitioning")
     assert exchanges <= 8
+
+
+def _final_plan(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+def test_usage_summary_reads_its_input_once(spark):
+    plan = _final_plan(usage_jobs.usage_summary(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
+
+
+def test_clean_readings_reads_its_input_once(spark):
+    from fleetmeter.operators.cleaning import clean_readings
+    from fleetmeter.plans.common import ingested
+
+    plan = _final_plan(clean_readings(ingested(spark, data_dir("sf0.001"))))
+    assert plan.count("FileScan parquet") == 1
