@@ -194,28 +194,32 @@ def rejections(raw: DataFrame, feed: Feed, as_of: datetime) -> DataFrame:
     """Rows per (feed, rule): each raw row under the first rule it fails, or kept.
 
     Feeds that collapse repeats also report the rows the collapse removes as
-    ``duplicate``. Every rule appears, with zero counts included.
+    ``duplicate``. Every rule appears, with zero counts included. One pass:
+    rows passing every rule are grouped by their reading values (the others
+    by rule only), and the group counts give kept and duplicate rows.
     """
     outcome = F.lit("kept")
     for name, rule in reversed(feed.rules):
         outcome = F.when(~F.coalesce(rule(as_of), F.lit(False)), F.lit(name)).otherwise(outcome)
     labelled = raw.select(outcome.alias("rule"), *feed.mapping())
-    counts = labelled.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
     names = [n for n, _ in feed.rules]
-    spark = raw.sparkSession
     if feed.distinct:
-        passed = labelled.where(F.col("rule") == "kept")
-        groups = passed.groupBy(*READING_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-        extra = groups.agg(F.sum("n").alias("k"), F.count(F.lit(1)).alias("d")).select(
-            F.explode(F.array(
-                F.struct(F.lit("duplicate").alias("rule"), (F.coalesce(F.col("k"), F.lit(0)) - F.col("d")).alias("rows")),
-                F.struct(F.lit("kept").alias("rule"), F.col("d").alias("rows")),
-            )).alias("r")
-        ).select("r.*")
-        counts = counts.where(F.col("rule") != "kept").unionByName(extra)
+        kept = F.col("rule") == "kept"
+        keyed = labelled.select("rule", *[F.when(kept, F.col(c)).alias(c) for c in READING_VALUE_COLUMNS],
+                                kept.alias("_kept"))
+        groups = keyed.groupBy("rule", "_kept", *READING_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        per_rule = groups.groupBy("rule").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"))
+        counts = per_rule.select(F.explode(F.array(
+            F.struct(F.col("rule"), F.when(F.col("rule") == "kept", F.col("groups")).otherwise(F.col("rows")).alias("rows")),
+            F.struct(F.lit("duplicate").alias("rule"),
+                     F.when(F.col("rule") == "kept", F.col("rows") - F.col("groups")).otherwise(F.lit(0)).alias("rows")),
+        )).alias("r")).select("r.*").groupBy("rule").agg(F.sum("rows").alias("rows"))
         names = names + ["duplicate"]
+    else:
+        counts = labelled.groupBy("rule").agg(F.count(F.lit(1)).alias("rows"))
+    spark = raw.sparkSession
     all_rules = spark.createDataFrame([(r,) for r in names + ["kept"]], "rule string")
-    return (all_rules.join(counts, "rule", "left")
+    return (all_rules.join(F.broadcast(counts), "rule", "left")
             .select(F.lit(feed.name).alias("feed"), "rule", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
