@@ -101,13 +101,17 @@ def _render_doubles(df: DataFrame, columns: list[str], prefix: str) -> DataFrame
 
 
 def render_timestamp(name: str, null_text: str = "None") -> Column:
+    """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' when there are microseconds.
+
+    Built from the zone-less value itself (its text and its microsecond
+    count), so no session time zone or daylight-saving gap takes part.
+    """
     c = F.col(name).cast("timestamp_ntz")
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(c, "SSSSSS")
-    return F.coalesce(
-        F.concat(base, F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit(""))),
-        F.lit(null_text),
-    )
+    base = F.substring(c.cast("string"), 1, 19)
+    micros = F.pmod(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c),
+                    F.lit(1_000_000))
+    fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
+    return F.coalesce(F.concat(base, fraction), F.lit(null_text))
 
 
 def with_rendered(df: DataFrame, columns: list[str] | tuple[str, ...], prefix: str = "_txt_") -> tuple[DataFrame, list[str]]:

@@ -64,3 +64,20 @@ def test_number_rendering_is_shortest_round_trip(spark):
     got = [r.text for r in render_double(df, "x").orderBy(F.monotonically_increasing_id()).collect()]
     bad = [(v, t) for v, t in zip(values, got) if t != repr(v)]
     assert bad == []
+
+
+def test_timestamp_text_ignores_session_time_zone(spark):
+    from datetime import datetime
+
+    from fleetmeter.functions.render import render_timestamp
+
+    # a wall-clock time that does not exist in New York (daylight-saving gap)
+    df = spark.createDataFrame([(datetime(2026, 3, 8, 2, 40, 17),), (datetime(2025, 1, 2, 3, 4, 5, 120),)],
+                               "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(render_timestamp("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2026-03-08 02:40:17", "2025-01-02 03:04:05.000120"]
