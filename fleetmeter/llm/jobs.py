@@ -34,8 +34,9 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def token_file(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents' token ids as an entropy-coded file; list from it where each lies and its checksum."""
     path = work_folder(spark, "tokens")
-    ids = stored(wordwise.encode_documents(table(spark, base, "documents"), tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT), "ids")
-    token_files.write_token_file(ids, path, WORD_VOCABULARY)
+    docs = table(spark, base, "documents")
+    ids = stored(wordwise.encode_documents(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, width=2), "ids")
+    token_files.write_token_file(ids, path, WORD_VOCABULARY, width=2)
     return token_files.read_token_file(spark, path, lambda x: zlib.crc32(x.astype("<u4").tobytes()), "ids_crc32 bigint")
 
 

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from fleetmeter.llm.batches import map_batches, text_slices, texts
 from fleetmeter.llm.bpe import MergeRules, merge_rules
 from fleetmeter.llm.words import hash_words
+from fleetmeter.llm.wordwise import flat_lists
 
 LEXICON_WORDS = 50_000
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[bytes]:
@@ -204,9 +205,7 @@ def _encode_slice(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, exact
     ends = np.concatenate([lexicon.ends.astype(np.int64), int(lexicon.ends[-1]) + np.cumsum([len(x) for x in extra], dtype=np.int64)])
     pool = np.concatenate([lexicon.ids, np.array([i for x in extra for i in x], np.uint32)])
     numbers[unseen] = np.array(places, np.int64) + len(lexicon.ends) - 1
-    first, count = ends[numbers], ends[numbers + 1] - ends[numbers]
-    total = np.concatenate([[0], np.cumsum(count)])
-    ids = pool[np.arange(total[-1]) + np.repeat(first - total[:-1], count)]
+    ids, total = flat_lists(pool, ends, numbers)
     borders = total[words.bounds].tolist()
     return [ids[a:b].astype("<u4").tobytes() for a, b in zip(borders, borders[1:])]
 

@@ -262,7 +262,7 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     pivots = member.join(company, "doc_id").groupBy("key").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("doc"))).alias("best")).select("key", (-F.col("best.doc")).alias("pivot"))
     around = stored(member.join(pivots, "key").select("doc_id", "pivot").distinct(), "pivots")
-    vectors = stored(_vectors(source.join(company.select("doc_id"), "doc_id", "left_semi")), "shingles")
+    vectors = stored(_vectors(source.join(company.select("doc_id").hint("merge"), "doc_id", "left_semi")), "shingles")
     pairs = around.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     links = stored(_verified(pairs, vectors, weights, least), "links")
     more = stored(_remaining(around, connected_components(links), vectors, weights, least), "links")

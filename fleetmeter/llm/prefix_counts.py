@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from fleetmeter.llm.batches import map_batches, texts
 from fleetmeter.llm.bpe import NEVER, MergeRules, merge_rules
 
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _SPACES = re.compile(r"\s+")
 
 
@@ -32,6 +32,7 @@ class PrefixCounter:
         self.left: dict[str, list[tuple[str, int]]] = {}
         self.fits = lru_cache(maxsize=1 << 18)(self._fits)
         self.words: dict[str, int] = {}
+        self.whole = lru_cache(maxsize=1 << 18)(lambda piece: self.piece(piece)[-1])
 
     def _edge(self, token: str, side: int, known: dict) -> list[tuple[str, int]]:
         """The parts that stood at one end of a token while it was merged, and the rank that ended each."""
@@ -49,9 +50,10 @@ class PrefixCounter:
 
     def _fits(self, a: str, b: str) -> bool:
         """Whether the encoding of ``a`` + ``b`` keeps both tokens: no merge crosses the border first."""
-        for x, x_until in self._edge(a, 1, self.right):
-            for y, y_until in self._edge(b, 0, self.left):
-                rank = self.rules.rank.get((x, y))
+        rank_of, left = self.rules.rank.get, self.left.get(b) or self._edge(b, 0, self.left)
+        for x, x_until in self.right.get(a) or self._edge(a, 1, self.right):
+            for y, y_until in left:
+                rank = rank_of((x, y))
                 if rank is not None and rank < x_until and rank <= y_until:
                     return False
         return True
@@ -100,9 +102,8 @@ class PrefixCounter:
 
     def total(self, text: str) -> int:
         """Tokens of a whole text."""
-        return sum(self.piece(p)[-1] if part not in self.rules.special else 1
-                   for part in self.rules.by_special(text) if part
-                   for p, _ in (self.rules.pieces(part) if part not in self.rules.special else [("", None)]))
+        return sum(1 if part in self.rules.special else sum(self.whole(p) for p, _ in self.rules.pieces(part))
+                   for part in self.rules.by_special(text) if part)
 
     def by_word(self, text: str) -> list[int] | None:
         """Tokens of each word with the space before it, or None where spaces don't stand singly."""
@@ -112,18 +113,18 @@ class PrefixCounter:
         if not head or head[-1].isspace():
             return None
         known = self.words
-        try:
-            return [self.total(head), *[known[w] for w in rest]]
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        for w in rest:
-            if w not in known:
-                if not w or w[0].isspace() or w[-1].isspace():
-                    return None
-                known[w] = self.total(" " + w)
-        return [self.total(head), *[known[w] for w in rest]]
+        counts = [known.get(w) for w in rest]
+        if None in counts:
+            if len(known) > REMEMBERED:
+                known.clear()
+            for i in [i for i, n in enumerate(counts) if n is None]:
+                w = rest[i]
+                if w not in known:
+                    if not w or w[0].isspace() or w[-1].isspace():
+                        return None
+                    known[w] = self.total(" " + w)
+                counts[i] = known[w]
+        return [self.total(head), *counts]
 
     def measure(self, text: str, limit: int) -> tuple[int, int]:
         """Tokens of the text, and code points of its longest prefix of at most ``limit`` tokens."""

@@ -117,11 +117,11 @@ def decode(coded: Coded, n: int, table: Frequencies, owners: np.ndarray, first:
     return out[first - begun:max(first, after) - begun]
 
 
-def _block(part: int, number: int, before: int, docs: list[int], ids: list[bytes], table: Frequencies) -> dict:
-    tokens = np.frombuffer(b"".join(ids), np.uint32)
+def _block(part: int, number: int, before: int, docs: list[int], ids: list[bytes], table: Frequencies, width: int) -> dict:
+    tokens = np.frombuffer(b"".join(ids), f"<u{width}")
     lanes = int(min(LANES, max(1, len(tokens) // 64)))
     coded = encode(tokens, table, lanes)
-    parts = {"doc_ids": np.array(docs, np.int64).tobytes(), "lengths": np.array([len(x) // 4 for x in ids], np.int64).tobytes(),
+    parts = {"doc_ids": np.array(docs, np.int64).tobytes(), "lengths": np.array([len(x) // width for x in ids], np.int64).tobytes(),
              "stream": coded.stream.tobytes(), "states": coded.states.tobytes(), "checkpoints": coded.checkpoints.tobytes()}
     return {"part": part, "block": number, "before": before, "n_tokens": len(tokens), "lanes": lanes, "checksum": _checksum(parts)} | parts
 
@@ -138,14 +138,14 @@ _BLOCK_TYPES = pa.schema([
     ("lanes", pa.int32()), ("stream", pa.binary()), ("states", pa.binary()), ("checkpoints", pa.binary()), ("checksum", pa.int64())])
 
 
-def count_tokens(tokens: DataFrame, vocabulary: int) -> np.ndarray:
-    """How often each id below ``vocabulary`` occurs in ``tokens`` (column ids: 32-bit little-endian)."""
+def count_tokens(tokens: DataFrame, vocabulary: int, width: int = 4) -> np.ndarray:
+    """How often each id below ``vocabulary`` occurs in ``tokens`` (column ids, as in :func:`write_token_file`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
             for _, _, data, _ in text_slices(batch.column("ids").cast(pa.large_binary())):
-                counts += np.bincount(data.view("<u4"), minlength=vocabulary)
+                counts += np.bincount(data.view(f"<u{width}"), minlength=vocabulary)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int64()), "n": pa.array(counts[seen], pa.int64())})
 
@@ -156,18 +156,19 @@ def count_tokens(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     return counts
 
 
-def write_token_file(tokens: DataFrame, path: str, vocabulary: int, parts: int | None = None) -> Frequencies:
+def write_token_file(tokens: DataFrame, path: str, vocabulary: int, width: int = 4,
+                     parts: int | None = None) -> Frequencies:
     """Write documents' token ids to ``path`` in ascending doc_id order.
 
-    ``tokens`` has doc_id and ids (binary, 32-bit little-endian; null counts as empty)
-    and is read three times, so it should be a stored table. The frequency table is
+    ``tokens`` has doc_id and ids (binary, little-endian integers of ``width`` bytes;
+    null counts as empty) and is read three times, so it should be a stored table. The frequency table is
     written beside the blocks, in ``path``/frequencies; the blocks are in
     ``path``/blocks. A document's ids lie in one block. Rows that share a doc_id stay
     apart and lie side by side.
     """
     spark = tokens.sparkSession
     tokens = tokens.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    counts = count_tokens(tokens, vocabulary)
+    counts = count_tokens(tokens, vocabulary, width)
     table = Frequencies.of(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +180,12 @@ def write_token_file(tokens: DataFrame, path: str, vocabulary: int, parts: int |
                 part = p
                 docs.append(doc)
                 ids.append(x)
-                size += len(x) // 4
+                size += len(x) // width
                 if size >= BLOCK_TOKENS:
-                    yield pa.RecordBatch.from_pylist([_block(part, number, before, docs, ids, table)], _BLOCK_TYPES)
+                    yield pa.RecordBatch.from_pylist([_block(part, number, before, docs, ids, table, width)], _BLOCK_TYPES)
                     docs, ids, number, before, size = [], [], number + 1, before + size, 0
         if docs:
-            yield pa.RecordBatch.from_pylist([_block(part, number, before, docs, ids, table)], _BLOCK_TYPES)
+            yield pa.RecordBatch.from_pylist([_block(part, number, before, docs, ids, table, width)], _BLOCK_TYPES)
 
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")

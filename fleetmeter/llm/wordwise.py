@@ -1,21 +1,25 @@
 """Encoding with a public tokenizer, one distinct word at a time.
 
 For tokenizers that split on white space and drop it, a text's ids are those of its
-words in a row. Most words of a corpus are repeats, so each task has the library
-encode a word once and looks it up from then on.
+words in a row. Most words of a corpus are repeats: each slice of text is reduced to its
+distinct words (told apart by 64-bit hashes), and the library encodes a word only when a
+worker first meets it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetmeter.llm.batches import map_batches, texts
+from fleetmeter.llm.batches import map_batches, text_slices, texts
+from fleetmeter.llm.words import hash_words
 
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 @lru_cache(maxsize=2)
@@ -34,38 +38,50 @@ def _memory(path: str) -> dict[bytes, bytes]:
     return {}
 
 
-def _ids(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
-
-
-def encode_texts(column: pa.LargeStringArray, path: str) -> list[bytes]:
-    """The ids of each text as 32-bit little-endian integers, without added special tokens."""
-    known, out = _memory(path), []
-    for text in column:
-        words = text.as_buffer().to_pybytes().split()
-        try:
-            out.append(b"".join([known[w] for w in words]))
-        except KeyError:
-            new = list({w for w in words if w not in known})
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            coded = load_tokenizer(path).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, [_ids(c.ids) for c in coded]))
-            out.append(b"".join([known[w] for w in words]))
+def _encoded(words: list[bytes], path: str) -> list[bytes]:
+    """Ids of distinct words, 32-bit little-endian."""
+    known = _memory(path)
+    out = [known.get(w) for w in words]
+    new = [i for i, ids in enumerate(out) if ids is None]
+    if new:
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+        coded = load_tokenizer(path).encode_batch_fast([words[i].decode() for i in new], add_special_tokens=False)
+        for i, c in zip(new, coded):
+            out[i] = known[words[i]] = b"".join([x.to_bytes(4, "little") for x in c.ids])
     return out
 
 
-def encode_documents(docs: DataFrame, path: str, end_id: int | None = None) -> DataFrame:
-    """doc_id and ``ids`` (binary, 32-bit little-endian) of each text; null counts as empty.
+def flat_lists(pool: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists ``picks`` of a pool of lists (list i: ends[i] up to ends[i + 1]) in a row, and where each begins."""
+    first, count = ends[picks], ends[picks + 1] - ends[picks]
+    total = np.concatenate([[0], np.cumsum(count)])
+    return pool[np.arange(total[-1]) + np.repeat(first - total[:-1], count)], total
+
+
+def encode_texts(column: pa.LargeStringArray, path: str) -> Iterator[np.ndarray]:
+    """The ids of each text, without added special tokens."""
+    for _, _, data, offsets in text_slices(column):
+        words = hash_words(data, offsets)
+        _, first, picks = np.unique(words.hashes, return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        coded = _encoded([raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], path)
+        ends = np.cumsum([0, *[len(c) // 4 for c in coded]])
+        ids, total = flat_lists(np.frombuffer(b"".join(coded), "<u4"), ends, picks)
+        borders = total[words.bounds].tolist()
+        yield from (ids[a:b] for a, b in zip(borders, borders[1:]))
+
+
+def encode_documents(docs: DataFrame, path: str, end_id: int | None = None, width: int = 4) -> DataFrame:
+    """doc_id and ``ids`` (little-endian integers of ``width`` bytes) of each text; null counts as empty.
 
     ``path`` names the tokenizer's file, which every worker must be able to read.
-    ``end_id`` is appended to each document.
+    ``end_id`` is appended to each document. Two bytes do for ids below 65,536.
     """
-    tail = b"" if end_id is None else _ids([end_id])
+    tail = np.array([] if end_id is None else [end_id], f"<u{width}").tobytes()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [x + tail for x in encode_texts(texts(batch), path)]
+        ids = [x.astype(f"<u{width}").tobytes() + tail for x in encode_texts(texts(batch), path)]
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, ids binary")
