@@ -69,8 +69,10 @@ def plain_number(c: Column | str, scale: int | None = None) -> Column:
     Returns a double, or null for anything that is not a plain number (such
     as 'N/A', '1234 hrs' or '1,234'). With ``scale`` the value is first
     rounded half away from zero to that many decimals, through an exact
-    decimal, as a DECIMAL(18, scale) column would store it.
+    decimal. A number too long for that has no decimals that a double could hold.
     """
     t = strip_ws(c)
-    parsed = t.try_cast(f"decimal(18,{scale})").cast("double") if scale is not None else t.try_cast("double")
+    parsed = t.try_cast("double")
+    if scale is not None:
+        parsed = F.coalesce(t.try_cast(f"decimal(38,{scale})").cast("double"), parsed)
     return F.when(t.rlike(PLAIN_NUMBER_PATTERN), parsed)

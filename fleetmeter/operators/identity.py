@@ -1,11 +1,7 @@
 """Machine identities: linking serials through shared dealer-system serials.
 
-``identity_groups`` finds connected components of the bipartite graph
-serial <-> dbs_serial by iterative minimum-label propagation. Each round is
-two joins and two aggregations over the (distinct) edge list; labels are
-checkpointed to the session's checkpoint folder each round, so lineage stays
-short and a lost executor recomputes one round at most. Rounds needed grow
-with the longest chain of links, not with the data.
+``identity_groups`` finds the connected components of the graph that links each
+serial with the dealer serials it was seen with.
 """
 
 from __future__ import annotations
@@ -14,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions import strip_ws
-from fleetmeter.session import checkpoint_dir
+from fleetmeter.operators.components import connected_components
+from fleetmeter.sources.work import stored
 
 JUNK_DEALER_SERIALS = ("0",)
 
@@ -28,29 +25,16 @@ def identity_edges(ingested: DataFrame) -> DataFrame:
     return df.select("serial", "dbs_serial").distinct()
 
 
-def identity_groups(ingested: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_groups(ingested: DataFrame) -> DataFrame:
     """Per serial: group_id (smallest serial of its component), serials, dbs_serials."""
-    checkpoint_dir(ingested.sparkSession)
-    edges = identity_edges(ingested).checkpoint()
-    labels = edges.select("serial").distinct().select("serial", F.col("serial").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        dealer = edges.join(labels, "serial").groupBy("dbs_serial").agg(F.min("label").alias("label"))
-        new = (edges.join(dealer, "dbs_serial").groupBy("serial").agg(F.min("label").alias("label")))
-        new = new.join(labels.withColumnRenamed("label", "_old"), "serial").select(
-            "serial", F.least("label", "_old").alias("label"), "_old"
-        ).checkpoint()
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("serial", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("serials"))
-    dealers = (edges.join(labels, "serial").groupBy("label")
-               .agg(F.count_distinct("dbs_serial").alias("dbs_serials")))
-    return labels.join(sizes, "label").join(dealers, "label").select(
-        "serial", F.col("label").alias("group_id"), "serials", "dbs_serials"
-    )
+    edges = stored(identity_edges(ingested), "serial-links")
+    # Serials sort before dealer serials, so a component is named by its smallest serial.
+    links = edges.select(F.concat(F.lit("0"), "serial").alias("a"), F.concat(F.lit("1"), "dbs_serial").alias("b"))
+    groups = connected_components(links).select(
+        F.startswith("node", F.lit("0")).alias("_serial"), F.substr("node", F.lit(2)).alias("serial"),
+        F.substr("component", F.lit(2)).alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count_if("_serial").alias("serials"), F.count_if(~F.col("_serial")).alias("dbs_serials"))
+    return groups.where("_serial").join(sizes, "group_id").select("serial", "group_id", "serials", "dbs_serials")
 
 
 # Serial spellings: three letters and five digits, or four letters and six digits.

@@ -18,11 +18,12 @@ from fleetmeter.operators.usage import latest_reading, summarize_series
 from fleetmeter.plans.common import output_root, settings_for
 from fleetmeter.schema import USAGE_SUMMARY
 from fleetmeter.sources.sinks import read_current
+from fleetmeter.sources.tables import table_location
 from fleetmeter.streaming import landing
 
 
 def _stream(spark: SparkSession, base: str):
-    return landing.reading_stream(spark, base, file_glob="meter_readings.parquet")
+    return landing.reading_stream(spark, table_location(base, "meter_readings"))
 
 
 def stream_ingest_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -47,9 +48,13 @@ def stream_latest_reading(spark: SparkSession, base: str, out: str | None = None
 
 def incremental_usage_refresh(spark: SparkSession, base: str, as_of: datetime | None = None,
                               out: str | None = None) -> DataFrame:
-    """The usage summary kept current as readings land, recomputing touched machines only."""
+    """The usage summary kept current as readings land, recomputing touched machines only.
+
+    Each ``as_of`` has a table and stream state of its own, so a run never continues
+    figures of another date.
+    """
     s = settings_for(as_of)
-    root = output_root(spark, "incremental_usage_refresh", out, base)
+    root = f"{output_root(spark, 'incremental_usage_refresh', out, base)}/{s.as_of:%Y%m%dT%H%M%S}"
 
     def compute(rows: DataFrame) -> DataFrame:
         series = reading_series(ingest_readings(rows), "serial", "dbs_serial", s.bucket_seconds, s.interval_cap_hours)

@@ -16,7 +16,7 @@ from fleetmeter.operators.usage import ANNUAL_DAYS, avg_col, newest_non_null, we
 from fleetmeter.operators.weights import fit_weights
 from fleetmeter.plans.common import ingested, output_root, settings_for, table
 from fleetmeter.schema import USAGE_SUMMARY
-from fleetmeter.sources.sinks import read_current, replace_table
+from fleetmeter.sources.sinks import current_version, new_version, publish, read_current, replace_table
 
 
 def _series(spark: SparkSession, base: str, as_of=None, key: str = "serial", partner: str = "dbs_serial"):
@@ -180,18 +180,19 @@ def usage_backfill(spark: SparkSession, base: str, anchors: list[datetime] | Non
     out_df = out_df.withColumn("weighted_avg_usage", weighted_score(s0.weights)).where(
         F.col("weighted_avg_usage").isNotNull())
     root = output_root(spark, "usage_backfill", out, base)
-    out_df.withColumn("as_of_key", F.date_format("as_of", "yyyy-MM-dd")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_key").parquet(root)
-    keys = [a.strftime("%Y-%m-%d") for a in anchors]
-    back = spark.read.parquet(root).where(F.col("as_of_key").isin(keys)).drop("as_of_key")
-    return back.select("as_of", *[c for c in USAGE_SUMMARY.fieldNames()])
+    wanted = F.col("as_of").isin([ts_lit(a) for a in anchors])
+    table_rows = out_df.select("as_of", *USAGE_SUMMARY.fieldNames())
+    if current_version(spark, root) is not None:  # other dates stay; a date that has no rows any more is cleared
+        table_rows = read_current(spark, root).where(~wanted).unionByName(table_rows)
+    replace_table(table_rows, root)
+    return read_current(spark, root).where(wanted)
 
 
-def run_audit(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:
-    """Row counts at each stage of the production run."""
+def run_audit(spark: SparkSession, base: str, as_of: datetime | None = None, summary: DataFrame | None = None) -> DataFrame:
+    """Row counts at each stage of the production run; ``summary`` is its result, if it is there already."""
     raw = table(spark, base, "meter_readings")
     ing = ingested(spark, base)
-    summary = usage_summary(spark, base, as_of)
+    summary = usage_summary(spark, base, as_of) if summary is None else summary
     counts = [
         raw.agg(F.lit("read").alias("stage"), F.count(F.lit(1)).alias("rows")),
         ing.agg(F.lit("ingested").alias("stage"), F.count(F.lit(1)).alias("rows")),
@@ -209,15 +210,18 @@ def refresh_usage_table(spark: SparkSession, base: str, as_of: datetime | None =
                         out: str | None = None) -> DataFrame:
     """Production run: compute the usage summary and replace the target table as one unit.
 
-    The summary is written as a new table version and becomes current only
-    after the write commits; the stage counts of the run are written beside
-    it. Any failure raises and leaves the previous version current.
+    The summary and the stage counts of the run are written as one new version,
+    which becomes current when both are complete. Any failure raises and leaves the
+    previous version of both current.
     """
     root = output_root(spark, "refresh_usage_table", out, base)
     summary = usage_summary(spark, base, as_of).select(*USAGE_SUMMARY.fieldNames())
-    replace_table(summary, f"{root}/usage_summary")
-    replace_table(run_audit(spark, base, as_of).coalesce(1), f"{root}/run_audit")
-    return read_current(spark, f"{root}/usage_summary")
+    version = new_version(root)
+    summary.write.parquet(f"{version}/usage_summary")
+    written = spark.read.parquet(f"{version}/usage_summary")
+    run_audit(spark, base, as_of, written).coalesce(1).write.parquet(f"{version}/run_audit")
+    publish(spark, root, version)
+    return read_current(spark, root, "usage_summary")
 
 
 def learn_usage_weights(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:

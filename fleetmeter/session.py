@@ -7,6 +7,7 @@ stream state; it is set here only when the session has none (local runs).
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,22 +40,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return spark
 
 
+def scratch_folder(master: str, scratch: str | None = None) -> str:
+    """Where a session without a checkpoint folder keeps its files: locally, if it runs on one machine.
+
+    On a cluster every executor would write to its own disk, so there it is an error.
+    """
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs on {master} need a folder that all executors share")
+    return scratch or tempfile.mkdtemp(prefix="fleetmeter-ckpt-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, scratch: str | None = None) -> str:
-    """Return the session's checkpoint folder, choosing a scratch one if unset."""
+    """Return the session's checkpoint folder, choosing a scratch one for a local session if unset."""
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
-        current = scratch or tempfile.mkdtemp(prefix="fleetmeter-ckpt-")
+        current = scratch_folder(spark.sparkContext.master, scratch)
         spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current
 
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that cut lineage need a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current

@@ -1,7 +1,7 @@
 """Table readers, feed extraction and sinks."""
 
 from fleetmeter.sources.tables import TableLocation, read_table, read_readings, table_location
-from fleetmeter.sources.sinks import replace_table, read_current, overwrite_partition
+from fleetmeter.sources.sinks import replace_table, read_current
 
 __all__ = [
     "TableLocation",
@@ -10,5 +10,4 @@ __all__ = [
     "table_location",
     "replace_table",
     "read_current",
-    "overwrite_partition",
 ]

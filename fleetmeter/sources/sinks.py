@@ -31,10 +31,7 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     Returns the version folder written. Any failure raises before the version
     is logged, leaving the previous version current.
     """
-    spark = df.sparkSession
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
-    target = _join(root, version)
+    target = new_version(root)
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -42,41 +39,44 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    log_row = spark.createDataFrame(
-        [(version, datetime.now(timezone.utc).replace(tzinfo=None))],
-        "version string, committed_at timestamp_ntz",
-    )
-    log_row.coalesce(1).write.mode("append").parquet(_join(root, VERSION_LOG))
+    publish(df.sparkSession, root, target)
     return target
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest committed version folder of the table at ``root``, or None."""
+def new_version(root: str) -> str:
+    """A folder for a version that nobody reads until it is published."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return _join(root, f"v{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(_join(root, VERSION_LOG))
+        return spark.read.parquet(_join(root, VERSION_LOG))
     except Exception as exc:  # the log folder does not exist yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else _join(root, row["v"])
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the current version of a table written by ``replace_table``."""
-    path = current_version(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(path)
+def publish(spark: SparkSession, root: str, target: str) -> None:
+    """Make the written version folder ``target`` current. Versions count up by commit, not by clock."""
+    log = _log(spark, root)
+    last = log.agg(F.max("commit")).first()[0] if log is not None else 0
+    row = (last + 1, target.rsplit("/", 1)[-1], datetime.now(timezone.utc).replace(tzinfo=None))
+    (spark.createDataFrame([row], "commit bigint, version string, committed_at timestamp_ntz")
+     .coalesce(1).write.mode("append").parquet(_join(root, VERSION_LOG)))
 
 
-def overwrite_partition(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(root))
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Last committed version folder of the table at ``root``, or None."""
+    log = _log(spark, root)
+    row = None if log is None else log.agg(F.max(F.struct("commit", "version")).alias("last")).first()
+    return None if row is None or row["last"] is None else _join(root, row["last"]["version"])
 
 
-def append_rows(df: DataFrame, root: str) -> None:
-    df.write.mode("append").parquet(root)
+def read_current(spark: SparkSession, root: str, part: str | None = None) -> DataFrame:
+    """Read the current version of a table, or ``part`` of a version that holds several tables."""
+    path = current_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(_join(path, part) if part else path)

@@ -30,15 +30,12 @@ from fleetmeter.sources.sinks import current_version, read_current, replace_tabl
 SERIAL_BUCKETS = 64
 
 
-def reading_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The reading table in ``folder`` as a stream, with the declared schema."""
+def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The reading table at ``path``, a file or a folder of files, as a stream with the declared schema."""
     reader = spark.readStream.schema(METER_READINGS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _serial_bucket(c: str = "serial"):
