@@ -54,12 +54,16 @@ class MergeRules:
         """Ids of one piece: merge the pair of lowest rank, the leftmost first, until none is left."""
         parts = list(piece)
         parts[-1] += self.end
-        rank = self.rank
-        while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: rank.get((parts[i], parts[i + 1]), NEVER))
-            if (parts[best], parts[best + 1]) not in rank:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        rank = self.rank.get
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < NEVER:
+            i = ranks.index(least)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return [self.ids[p] for p in parts]
 
 

@@ -60,6 +60,16 @@ class Encoder:
     def __init__(self, rules: MergeRules) -> None:
         self.rules = rules
         self.known: dict[str, list[int]] = {}
+        self.words: dict[bytes, bytes] = {}
+
+    def remembered(self, word: bytes) -> bytes:
+        """The ids of a word, 32-bit little-endian, worked out when it is first asked for."""
+        ids = self.words.get(word)
+        if ids is None:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            ids = self.words[word] = b"".join([i.to_bytes(4, "little") for i in self.encode(word.decode())])
+        return ids
 
     def encode(self, word: str) -> list[int]:
         out: list[int] = []
@@ -70,7 +80,7 @@ class Encoder:
             for piece, _ in self.rules.pieces(part) if part else ():
                 ids = self.known.get(piece)
                 if ids is None:
-                    if len(self.known) > REMEMBERED:
+                    if len(self.known) > REMEMBERED // 2:
                         self.known.clear()
                     ids = self.known[piece] = self.rules.merge(piece)
                 out += ids
@@ -200,10 +210,10 @@ def _encode_slice(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, exact
         place = new.get(word)
         if place is None:
             place = new[word] = len(extra)
-            extra.append(exact.encode(word.decode()))
+            extra.append(exact.remembered(word))
         places.append(place)
-    ends = np.concatenate([lexicon.ends.astype(np.int64), int(lexicon.ends[-1]) + np.cumsum([len(x) for x in extra], dtype=np.int64)])
-    pool = np.concatenate([lexicon.ids, np.array([i for x in extra for i in x], np.uint32)])
+    ends = np.concatenate([lexicon.ends.astype(np.int64), int(lexicon.ends[-1]) + np.cumsum([len(x) // 4 for x in extra], dtype=np.int64)])
+    pool = np.concatenate([lexicon.ids, np.frombuffer(b"".join(extra), "<u4")])
     numbers[unseen] = np.array(places, np.int64) + len(lexicon.ends) - 1
     ids, total = flat_lists(pool, ends, numbers)
     borders = total[words.bounds].tolist()
