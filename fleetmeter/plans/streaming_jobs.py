@@ -23,7 +23,9 @@ from fleetmeter.streaming import landing
 
 
 def _stream(spark: SparkSession, base: str):
-    return landing.reading_stream(spark, table_location(base, "meter_readings"))
+    # Streams take a plain path for a folder; a pattern that fits only this name finds a single file too.
+    path = table_location(base, "meter_readings")
+    return landing.reading_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_ingest_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

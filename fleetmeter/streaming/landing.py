@@ -31,7 +31,7 @@ SERIAL_BUCKETS = 64
 
 
 def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The reading table at ``path``, a file or a folder of files, as a stream with the declared schema."""
+    """The reading table at ``path``, a folder or a pattern of files and folders, as a stream."""
     reader = spark.readStream.schema(METER_READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
