@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
-from fleetmeter.llm.wordwise import load_tokenizer
-
 NEVER = 1 << 60
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
+    from tokenizers import Tokenizer
+
+    out = Tokenizer.from_file(path)
+    out.no_truncation()
+    out.no_padding()
+    return out
+
+
 class MergeRules:
     """Vocabulary and merges of a BPE tokenizer file (the tokenizers library's JSON format)."""
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetmeter.llm.batches import map_batches, text_slices, texts
 from fleetmeter.llm.bpe import MergeRules, merge_rules
 from fleetmeter.llm.words import hash_words
-from fleetmeter.llm.wordwise import flat_lists
+from fleetmeter.llm.wordwise import encode_distinct, flat_lists
 
 LEXICON_WORDS = 50_000
 REMEMBERED = 500_000
@@ -199,22 +199,14 @@ def publish_lexicon(spark: SparkSession, words: list[bytes], tokenizer: str) ->
     return name
 
 
-def _encode_slice(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, exact: Encoder) -> list[bytes]:
+def _encode_slice(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon, path: str) -> list[bytes]:
     words = hash_words(data, offsets)
     numbers = lexicon.find(data, words.starts, words.ends)
     unseen = np.flatnonzero(numbers < 0)
-    raw, new, extra = data.tobytes(), {}, []
-    places = []
-    for a, b in zip(words.starts[unseen].tolist(), words.ends[unseen].tolist()):
-        word = raw[a:b]
-        place = new.get(word)
-        if place is None:
-            place = new[word] = len(extra)
-            extra.append(exact.remembered(word))
-        places.append(place)
-    ends = np.concatenate([lexicon.ends.astype(np.int64), int(lexicon.ends[-1]) + np.cumsum([len(x) // 4 for x in extra], dtype=np.int64)])
-    pool = np.concatenate([lexicon.ids, np.frombuffer(b"".join(extra), "<u4")])
-    numbers[unseen] = np.array(places, np.int64) + len(lexicon.ends) - 1
+    extra, places, picks = encode_distinct(data, words, unseen, path, lambda rest: [encoder(path).remembered(w) for w in rest])
+    ends = np.concatenate([lexicon.ends[:-1].astype(np.int64), int(lexicon.ends[-1]) + places])
+    pool = np.concatenate([lexicon.ids, extra])
+    numbers[unseen] = picks + len(lexicon.ends) - 1
     ids, total = flat_lists(pool, ends, numbers)
     borders = total[words.bounds].tolist()
     return [ids[a:b].astype("<u4").tobytes() for a, b in zip(borders, borders[1:])]
@@ -231,7 +223,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         out: list[bytes] = []
         for _, _, data, offsets in text_slices(texts(batch)):
-            out += _encode_slice(data, offsets, _mapped(lexicon), encoder(tokenizer))
+            out += _encode_slice(data, offsets, _mapped(lexicon), tokenizer)
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(out, pa.binary())})
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, ids binary")

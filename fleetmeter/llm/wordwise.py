@@ -2,14 +2,13 @@
 
 For tokenizers that split on white space and drop it, a text's ids are those of its
 words in a row. Most words of a corpus are repeats: each slice of text is reduced to its
-distinct words (told apart by 64-bit hashes), and the library encodes a word only when a
-worker first meets it.
+distinct words (told apart by 64-bit hashes). Plain ones are merged all at a time; the
+library encodes the others, when a worker first meets them.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,20 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetmeter.llm.batches import map_batches, text_slices, texts
-from fleetmeter.llm.words import hash_words
+from fleetmeter.llm.bpe import load_tokenizer
+from fleetmeter.llm.merging import many_words
+from fleetmeter.llm.words import Words, hash_words
 
 REMEMBERED = 700_000
-
-
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
-    from tokenizers import Tokenizer
-
-    out = Tokenizer.from_file(path)
-    out.no_truncation()
-    out.no_padding()
-    return out
+SLICE_BYTES = 4 << 20  # longer slices repeat more of their words
 
 
 @lru_cache(maxsize=2)
@@ -59,15 +50,30 @@ def flat_lists(pool: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[n
     return pool[np.arange(total[-1]) + np.repeat(first - total[:-1], count)], total
 
 
+def encode_distinct(data: np.ndarray, words: Words, picked: np.ndarray, path: str,
+                    others: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Encode the distinct ones of the ``picked`` words; ``others`` gives the ids of those that aren't plain.
+
+    Returns a pool of lists of ids, where each begins, and which list each picked word has.
+    """
+    _, first, which = np.unique(words.hashes[picked], return_index=True, return_inverse=True)
+    starts, ends = words.starts[picked[first]], words.ends[picked[first]]
+    many = many_words(path)
+    plain = many.plain(data, starts, ends)
+    ids, sizes = many.encode(data, starts[plain], ends[plain])
+    coded = others([data[a:b].tobytes() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())])
+    place = np.empty(len(first), np.int64)
+    place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(first))
+    pool = np.concatenate([ids, np.frombuffer(b"".join(coded), "<u4")])
+    return pool, np.concatenate([[0], np.cumsum([*sizes, *(len(c) // 4 for c in coded)], dtype=np.int64)]), place[which]
+
+
 def encode_texts(column: pa.LargeStringArray, path: str) -> Iterator[np.ndarray]:
     """The ids of each text, without added special tokens."""
-    for _, _, data, offsets in text_slices(column):
+    for _, _, data, offsets in text_slices(column, SLICE_BYTES):
         words = hash_words(data, offsets)
-        _, first, picks = np.unique(words.hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        coded = _encoded([raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], path)
-        ends = np.cumsum([0, *[len(c) // 4 for c in coded]])
-        ids, total = flat_lists(np.frombuffer(b"".join(coded), "<u4"), ends, picks)
+        pool, ends, picks = encode_distinct(data, words, np.arange(len(words.hashes)), path, lambda rest: _encoded(rest, path))
+        ids, total = flat_lists(pool, ends, picks)
         borders = total[words.bounds].tolist()
         yield from (ids[a:b] for a, b in zip(borders, borders[1:]))
 
