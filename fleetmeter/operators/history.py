@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions import days_before, fractional_days, ts_lit
-from fleetmeter.operators.series import BUCKET, previous_in_series
 from fleetmeter.operators.usage import ANNUAL_DAYS, summarize_series
 from fleetmeter.settings import DEFAULT_SETTINGS, UsageSettings
 
@@ -109,39 +108,3 @@ def silent_machines(ingested: DataFrame, as_of: datetime, quiet_days: int = 30)
         fractional_days(F.col("_l.reading_ts"), t).alias("days_silent"),
         F.col("_l.source").alias("last_source"),
     ).where(F.col("last_ts") < ts_lit(days_before(as_of, quiet_days)))
-
-
-def last_known_robust(series: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS,
-                      slack_hours: float = 1.0) -> DataFrame:
-    """A last known reading that resists out-of-sequence entries and disagreeing sources.
-
-    Conflicting sources at one instant are already resolved to the highest
-    reading by the collapse. Then only plausible readings (inside the meter
-    range) count, and each is checked against the previous plausible reading:
-    it must not step backwards, and must not rise faster than the hourly cap
-    over the elapsed time (plus ``slack_hours``). The result per machine is the
-    newest reading passing both checks, with the naive latest reading and the
-    number of readings rejected beside it.
-    """
-    lo, hi = settings.smu_range
-    cap = settings.interval_cap_hours
-    plausible = series.where(F.col("smu").between(lo, hi)).select("serial", BUCKET, "reading_ts", "smu", "source")
-    prev = previous_in_series(plausible, ["serial"], ["reading_ts"], ["reading_ts", "smu"], prefix="_p_")
-    days = fractional_days("_p_reading_ts", "reading_ts")
-    rise = F.col("smu") - F.col("_p_smu")
-    ok = F.col("_p_smu").isNull() | ((rise >= 0) & (rise <= F.lit(cap) * days + F.lit(slack_hours)))
-    checked = prev.withColumn("_ok", ok)
-    naive = series.groupBy("serial").agg(F.max_by(F.struct("reading_ts", "smu"), "reading_ts").alias("_n"))
-    robust = checked.groupBy("serial").agg(
-        F.max_by(F.struct("reading_ts", "smu", "source"), F.when(F.col("_ok"), F.col("reading_ts"))).alias("_r"),
-        F.count_if(~F.col("_ok")).alias("rejected"),
-    )
-    return naive.join(robust, "serial", "left").select(
-        "serial",
-        F.col("_r.smu").alias("smu"),
-        F.col("_r.reading_ts").alias("reading_ts"),
-        F.col("_r.source").alias("source"),
-        F.col("_n.smu").alias("naive_smu"),
-        F.col("_n.reading_ts").alias("naive_reading_ts"),
-        F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected_readings"),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions import days_before, one_year_before, ts_lit
-from fleetmeter.operators import history, usage
+from fleetmeter.operators import history, robust, usage
 from fleetmeter.operators.dedupe import dedupe_readings
 from fleetmeter.operators.ingest import ingest_readings as ingest
 from fleetmeter.operators.series import collapse_instants, reading_series
@@ -126,8 +126,8 @@ def silent_machines(spark: SparkSession, base: str, as_of: datetime | None = Non
 
 
 def last_known_smu_robust(spark: SparkSession, base: str) -> DataFrame:
-    series, s = _series(spark, base)
-    return history.last_known_robust(series, s)
+    """Per machine the newest reading that its neighbours in time support, beside the plain newest one."""
+    return robust.last_known_robust(ingested(spark, base))
 
 
 def usage_quantiles(spark: SparkSession, base: str, as_of: datetime | None = None,
