@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions import floor_days, round_half_even_1dp
+from fleetmeter.functions.render import render_timestamp
 from fleetmeter.operators.dedupe import first_per_group
-from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.usage import avg_col, newest_non_null
 from fleetmeter.settings import DEFAULT_SETTINGS, UsageSettings
 
@@ -75,6 +75,13 @@ def fixed_weighted(weights: tuple[tuple[int, float], ...]) -> Column:
     return reduce(lambda a, b: a + b, terms, F.lit(0.0))
 
 
+def _digest_text(name: str, kind: str) -> Column:
+    """Text of a report value for the row digest: numbers with six decimals."""
+    if kind == "double":
+        return F.when(F.col(name).isNull(), F.lit("nan")).otherwise(F.format_string("%.6f", F.col(name)))
+    return render_timestamp(name) if kind.startswith("timestamp") else F.coalesce(name, F.lit("None"))
+
+
 def _report(clean: DataFrame, settings: UsageSettings, kind: str, nullable_score: bool) -> DataFrame:
     windows = list(settings.windows)
     longest = max(windows)
@@ -101,7 +108,7 @@ def _report(clean: DataFrame, settings: UsageSettings, kind: str, nullable_score
         score = F.when(any_value, score)
     out = out.withColumn("weighted_avg_usage", score)
     hashed = [c for c in out.columns if c not in PAIR]
-    return add_digest(out, hashed, "hash")
+    return out.withColumn("hash", F.sha2(F.concat(*[_digest_text(c, dict(out.dtypes)[c]) for c in hashed]), 256))
 
 
 def period_report(clean: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS, nullable_score: bool = False) -> DataFrame:

@@ -42,13 +42,13 @@ final AS (
 ),
 hashed AS (
     SELECT *, sha256(
-        coalesce(CAST(avg_daily_10d AS VARCHAR), 'nan') || coalesce(CAST(avg_daily_30d AS VARCHAR), 'nan')
-        || coalesce(CAST(avg_daily_90d AS VARCHAR), 'nan') || coalesce(CAST(avg_daily_180d AS VARCHAR), 'nan')
-        || coalesce(CAST(avg_daily_365d AS VARCHAR), 'nan') || coalesce(CAST(smu AS VARCHAR), 'nan')
+        coalesce(printf('%.6f', avg_daily_10d), 'nan') || coalesce(printf('%.6f', avg_daily_30d), 'nan')
+        || coalesce(printf('%.6f', avg_daily_90d), 'nan') || coalesce(printf('%.6f', avg_daily_180d), 'nan')
+        || coalesce(printf('%.6f', avg_daily_365d), 'nan') || coalesce(printf('%.6f', smu), 'nan')
         || coalesce(strftime(reading_ts, '%Y-%m-%d %H:%M:%S')
                     || CASE WHEN epoch_us(reading_ts) % 1000000 <> 0
                             THEN '.' || lpad(CAST(epoch_us(reading_ts) % 1000000 AS VARCHAR), 6, '0') ELSE '' END, 'None')
-        || coalesce(source, 'None') || coalesce(CAST(avg_yearly_usage AS VARCHAR), 'nan')
-        || coalesce(CAST(weighted_avg_usage AS VARCHAR), 'nan')) AS hash
+        || coalesce(source, 'None') || coalesce(printf('%.6f', avg_yearly_usage), 'nan')
+        || coalesce(printf('%.6f', weighted_avg_usage), 'nan')) AS hash
     FROM final
 )
