@@ -54,14 +54,29 @@ def days_before(dt: datetime, days: int) -> datetime:
     return dt - timedelta(days=days)
 
 
-def parse_timestamps(df, column: str, strict: bool = True, fmt: str = "yyyy-MM-dd HH:mm:ss"):
+# Month first, as exports from spreadsheets write dates: 3/31/2026.
+MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+DATE_AND_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,6})?)?)?$"
+
+
+def wall_clock(text: Column | str) -> Column:
+    """Read text as a zone-less time; null for what is no valid date.
+
+    Accepts ISO dates, dates with the month first, and an optional time after a space or
+    ``T``; missing parts are zero. No time zone takes part.
+    """
+    iso = F.regexp_replace(F.trim(text), MONTH_FIRST, "$3-$1-$2")
+    return F.when(iso.rlike(DATE_AND_TIME), iso.try_cast("timestamp_ntz"))
+
+
+def parse_timestamps(df, column: str, strict: bool = True):
     """Turn a text timestamp column into ``timestamp_ntz``.
 
-    Strict parsing fails the job on the first value that does not parse (ANSI
-    cast); otherwise such values become null and their rows are dropped.
+    Strict parsing fails the job on the first value that is no valid date, null included;
+    otherwise rows with such values are dropped.
     """
-    text = F.col(column).cast("string")
+    parsed = wall_clock(column)
     if strict:
-        return df.withColumn(column, F.to_timestamp_ntz(text, F.lit(fmt)))
-    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+        reason = F.concat(F.lit("not a valid date: "), F.coalesce(F.col(column).cast("string"), F.lit("null")))
+        return df.withColumn(column, F.coalesce(parsed, F.raise_error(reason).cast("timestamp_ntz")))
     return df.withColumn(column, parsed).where(F.col(column).isNotNull())

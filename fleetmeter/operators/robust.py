@@ -63,18 +63,41 @@ def judged_readings(readings: DataFrame, cap_hours_per_day: float = 24.0, slack_
     return df.withColumn("trusted", ~F.exists("near", overrules)).where("home").select(*readings.columns, "trusted")
 
 
+def judgeable_readings(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Readings with a machine and a value inside the meter range, each as it first arrived."""
+    lo, hi = settings.smu_range
+    return (ingested.where(F.col("serial").isNotNull() & F.col("smu").between(lo, hi)).groupBy("serial", "reading_ts", "smu")
+            .agg(F.min(F.struct("ingest_seq", "source")).alias("_f")).select("serial", "reading_ts", "smu", "_f.*"))
+
+
+def source_reliability(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS, chunk: int = CHUNK) -> DataFrame:
+    """Per source, how many of its readings the machine's other readings overrule, and on how many machines.
+
+    A machine's readings at its first instant have nothing earlier to contradict, so they
+    never count. Readings without a source are a group of their own.
+    """
+    judged = judged_readings(judgeable_readings(ingested, settings), settings.interval_cap_hours, chunk=chunk,
+                             bucket_seconds=settings.bucket_seconds)
+    instant = judged.groupBy("serial", "source", "reading_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("trusted")).alias("bad"))
+    machine = instant.groupBy("serial", "source").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.min(F.struct("reading_ts", "bad")).alias("first"))
+    start = F.min("first.reading_ts").over(Window.partitionBy("serial"))  # a row for each source of the machine
+    bad = F.col("bad") - F.when(F.col("first.reading_ts") == F.col("start"), F.col("first.bad")).otherwise(0)
+    return machine.withColumn("start", start).withColumn("bad", bad).groupBy("source").agg(
+        F.sum("n").alias("readings"), F.sum("bad").alias("implausible"),
+        (F.sum("bad") / F.sum("n")).alias("share"), F.count_if(F.col("bad") > 0).alias("machines"))
+
+
 def last_known_robust(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS, chunk: int = CHUNK) -> DataFrame:
     """Per machine the newest trusted reading, the plain newest one, and how many readings were not trusted.
 
     Only readings inside the meter range are judged; one sent again counts once. Machines
     without such a reading keep their row, with nulls.
     """
-    lo, hi = settings.smu_range
     rows = ingested.where(F.col("serial").isNotNull())
     naive = rows.groupBy("serial").agg(F.max(F.struct("reading_ts", "smu")).alias("_n"))
-    once = (rows.where(F.col("smu").between(lo, hi)).groupBy("serial", "reading_ts", "smu")
-            .agg(F.min(F.struct("ingest_seq", "source")).alias("_f")).select("serial", "reading_ts", "smu", "_f.*"))
-    judged = judged_readings(once, settings.interval_cap_hours, chunk=chunk, bucket_seconds=settings.bucket_seconds)
+    judged = judged_readings(judgeable_readings(ingested, settings), settings.interval_cap_hours, chunk=chunk, bucket_seconds=settings.bucket_seconds)
     newest = F.when(F.col("trusted"), F.struct("reading_ts", "ingest_seq", "smu", "source"))
     robust = judged.groupBy("serial").agg(F.max(newest).alias("_r"), F.count_if(~F.col("trusted")).alias("rejected"))
     return naive.join(robust, "serial", "left").select(

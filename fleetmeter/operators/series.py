@@ -196,13 +196,13 @@ def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, val
                 bucket_seconds: int = 3600) -> DataFrame:
     """For each probe row, the candidate of the same key with the newest ts <= the probe's ts.
 
-    Ties at that ts go to the largest value. Adds ``asof_ts`` and
-    ``asof_value`` to the probe rows (null without a candidate). Probes and
+    Ties at that ts go to the largest value, which may be of any type that can
+    be ordered. Adds ``asof_ts`` and ``asof_value`` to the probe rows (null without a candidate). Probes and
     candidates are merged in (key, time bucket) slices; the newest candidate
     before a slice comes from a small per-slice table.
     """
-    p = probes.select("*", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("_cv"))
-    c = candidates.select(F.col(key), F.col(ts), F.lit(0).alias("_kind"), F.col(value).cast("double").alias("_cv"))
+    p = probes.select("*", F.lit(1).alias("_kind"), F.lit(None).cast(candidates.schema[value].dataType).alias("_cv"))
+    c = candidates.select(F.col(key), F.col(ts), F.lit(0).alias("_kind"), F.col(value).alias("_cv"))
     for name, dtype in probes.dtypes:
         if name not in (key, ts):
             c = c.withColumn(name, F.lit(None).cast(dtype))

@@ -16,14 +16,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-@lru_cache(maxsize=None)
-def sql_text(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def expanded(text: str) -> str:
+    """``text`` with its includes filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: sql_text("_" + m.group(1)).strip(), text)
 
-    def include(m: re.Match) -> str:
-        return sql_text("_" + m.group(1)).strip()
 
-    return re.sub(r"\{\{(\w+)\}\}", include, text)
+@lru_cache(maxsize=None)
+def sql_text(name: str) -> str:
+    return expanded((SQL_DIR / f"{name}.sql").read_text())
 
 
 def available() -> list[str]:

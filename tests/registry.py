@@ -1,6 +1,6 @@
 """Query name -> job function, for the tests (mirrors the published entry points)."""
 
-from fleetmeter.plans import cleaning_jobs, feed_jobs, quality_jobs, streaming_jobs, usage_jobs
+from fleetmeter.plans import cleaning_jobs, feed_jobs, fleet_jobs, quality_jobs, streaming_jobs, usage_jobs
 
 JOBS = {
     "read_readings": usage_jobs.read_readings,
@@ -59,4 +59,9 @@ JOBS = {
     "stream_latest_reading": streaming_jobs.stream_latest_reading,
     "incremental_usage_refresh": streaming_jobs.incremental_usage_refresh,
     "stream_rollback_alerts": streaming_jobs.stream_rollback_alerts,
+    "service_due_forecast": fleet_jobs.service_due_forecast,
+    "complete_sample_hours": fleet_jobs.complete_sample_hours,
+    "consolidation_gain": fleet_jobs.consolidation_gain,
+    "usage_restatements": fleet_jobs.usage_restatements,
+    "fleet_daily_utilisation": fleet_jobs.fleet_daily_utilisation,
 }
