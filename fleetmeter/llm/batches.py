@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 20
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``; ``schema`` is what it returns."""
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema,
+                rows: int | None = None) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``; ``schema`` is what it returns.
+
+    With ``rows``, batches are cut into pieces of so many rows, so less is in memory at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield fn(batch)
+            for at in range(0, batch.num_rows, rows or batch.num_rows or 1):
+                yield fn(batch.slice(at, rows))
 
     return df.mapInArrow(run, schema)
 

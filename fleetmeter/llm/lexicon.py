@@ -29,11 +29,17 @@ from fleetmeter.llm.words import hash_words
 from fleetmeter.llm.wordwise import encode_distinct, flat_lists
 
 LEXICON_WORDS = 50_000
-REMEMBERED = 500_000
+RAREST = 1_000_000  # a word in the lexicon makes up at least one part in so many of all text
+REMEMBERED = 200_000
+ROWS_AT_A_TIME = 1000
 
 
 def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``n`` most frequent white-space separated words of all texts; ties in byte order."""
+    """The ``n`` most frequent white-space separated words of all texts; ties in byte order.
+
+    Words that make up less than a millionth of the text are left out first, so what is
+    sorted and sent to the driver has a bound that no corpus exceeds.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -51,7 +57,10 @@ def frequent_words(docs: DataFrame, n: int = LEXICON_WORDS) -> list[bytes]:
         yield flush()
 
     counted = docs.select("text").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
+    size = docs.agg(F.sum(F.octet_length("text") + 1).alias("n")).first()["n"] or 0
+    weight = F.col("n") * (F.octet_length("word") + 1)  # with the space after it
+    common = counted.where(weight * RAREST >= size)
+    return [bytes(r.word) for r in common.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 class Encoder:
@@ -226,7 +235,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame
             out += _encode_slice(data, offsets, _mapped(lexicon), tokenizer)
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(out, pa.binary())})
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, ids binary")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, ids binary", ROWS_AT_A_TIME)
 
 
 def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -247,4 +256,4 @@ def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
                 out.append(" ".join([strings[i] for i in numbers if i in strings]))
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": pa.array(out, pa.string())})
 
-    return map_batches(tokens.select("doc_id", "ids"), run, "doc_id bigint, ids binary, text string")
+    return map_batches(tokens.select("doc_id", "ids"), run, "doc_id bigint, ids binary, text string", ROWS_AT_A_TIME)
