@@ -33,8 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote benchmark items at length."""
-    return decontamination.without_quoting_documents(docs, jobs.table(spark, sf_dir, "benchmark"))
+    """Drop documents that quote benchmark items at length, and cut the quotes out of the others."""
+    return decontamination.without_quoting_documents(docs, jobs.table(spark, sf_dir, "benchmark"), length="n_chars")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

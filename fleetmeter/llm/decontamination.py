@@ -1,4 +1,4 @@
-"""Benchmark decontamination: find test items quoted in training text.
+"""Benchmark decontamination: find test items quoted in training text, and take them out.
 
 The normalised words of all test items are built into one generalised suffix
 automaton. Training text is streamed through it, tracking the longest run of words
@@ -18,11 +18,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.batches import map_batches, text_slices, texts
 from fleetmeter.llm.words import hash_words, letters_and_digits, runs_within, sequence_hashes
+from fleetmeter.sources.work import stored
 
 WINDOW = 13
 MAX_WORDS = 5_000_000
@@ -261,22 +263,79 @@ def n_hit(spans: str = "spans"):
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + (s["after"] - s["first"]))
 
 
-def without_quoting_documents(docs: DataFrame, benchmark: DataFrame, one_in: int = 20,
-                              window: int = WINDOW, max_words: int = MAX_WORDS) -> DataFrame:
-    """Drop documents of which one word ``one_in`` or more is quoted from the benchmark.
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the words of the spans (in order, apart); of two spaces around a cut one goes."""
+    raw = text.encode()
+    words = hash_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), letters_and_digits())
+    out, at = [], 0
+    for first, after in spans:
+        start, end = int(words.starts[first]), int(words.ends[after - 1])
+        out.append(raw[at:start])
+        at = end + (raw[end:end + 1] == b" " and (not start or raw[start - 1:start].isspace()))
+    return b"".join([*out, raw[at:]]).decode()
+
+
+def _cut(quoting: dict[int, tuple[str, list[tuple[int, int]]]], screen: Screen | None) -> dict[int, str]:
+    """Texts, given with their quoted spans, without quotes, those included that a cut brings together."""
+    out: dict[int, str] = {}
+    while quoting:
+        cut = {i: without_spans(text, spans) for i, (text, spans) in quoting.items()}
+        out |= cut
+        found = scan(pa.array(cut.values(), pa.large_string()), screen)
+        quoting = {i: (text, spans) for (i, text), (_, spans, _) in zip(cut.items(), found) if spans}
+    return out
+
 
-    Other documents stay as they are, in all their columns, those with few quoted
-    words included. A document without any quoted word always stays.
+def _cut_by_parts(docs: DataFrame, found: DataFrame, benchmark: DataFrame, window: int, max_words: int) -> DataFrame:
+    """doc_id and ``_cut``, the text without quotes, of the documents in ``found`` (doc_id, spans)."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())
+        cut = [without_spans(text, [(s["first"], s["after"]) for s in spans]) for text, spans in rows]
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(cut, pa.string())})
+
+    source, done = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), None
+    while True:
+        source = stored(map_batches(source.join(found, "doc_id"), run, "doc_id bigint, text string"), "cut-quotes")
+        found = stored(quoted_items(source, benchmark, window, max_words).where(F.size("spans") > 0).select("doc_id", "spans"), "quotes")
+        clean = source.join(found, "doc_id", "left_anti")
+        done = clean if done is None else done.unionByName(clean)
+        if found.isEmpty():
+            return done.withColumnRenamed("text", "_cut")
+
+
+def without_quoting_documents(docs: DataFrame, benchmark: DataFrame, one_in: int = 20, window: int = WINDOW,
+                              max_words: int = MAX_WORDS, length: str | None = None) -> DataFrame:
+    """Drop documents of which one word ``one_in`` or more is quoted from the benchmark; cut quotes out of the others.
+
+    The share is judged on the text as given. What is left holds no quote, not even
+    one whose parts stood on both sides of another. ``length`` names a column with the
+    number of characters, which is set anew where a text is cut. Documents without any
+    quoted word stay as they are, and all columns stay.
     """
     parts = screens(benchmark, window, max_words)
     if len(parts) > 1:
-        quoted = quoted_items(docs, benchmark, window, max_words).withColumn("n_hit", n_hit())
-        quoted = quoted.where((F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
-        return docs.join(quoted.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+        quoted = quoted_items(docs, benchmark, window, max_words).where(F.size("spans") > 0)
+        quoted = stored(quoted.withColumn("drop", n_hit() * one_in >= F.col("n_words")).select("doc_id", "spans", "drop"), "quotes")
+        cut = _cut_by_parts(docs, quoted.where("not drop").select("doc_id", "spans"), benchmark, window, max_words)
+        kept = docs.join(quoted.where("drop").select("doc_id"), "doc_id", "left_anti").join(cut, "doc_id", "left")
+        new = {"text": F.coalesce("_cut", "text")}
+        if length:
+            new[length] = F.coalesce(F.char_length("_cut").cast(docs.schema[length].dataType), length)
+        return kept.withColumns(new).select(docs.columns)
     screen = parts[0]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hits = [(sum(b - a for a, b in spans), n) for n, spans, _ in scan(texts(batch), screen)]
-        return batch.filter(pa.array([h == 0 or h * one_in < n for h, n in hits]))
+        column = texts(batch)
+        found = [(n, spans, sum(b - a for a, b in spans)) for n, spans, _ in scan(column, screen)]
+        keep = [h == 0 or h * one_in < n for n, _, h in found]
+        cut = _cut({i: (column[i].as_py(), spans) for i, (_, spans, _) in enumerate(found) if spans and keep[i]}, screen)
+        if cut:
+            mask = pa.array([i in cut for i in range(batch.num_rows)])
+            new = {"text": list(cut.values())} | ({length: [len(t) for t in cut.values()]} if length else {})
+            for name, values in new.items():
+                place, old = batch.schema.get_field_index(name), batch.column(name)
+                batch = batch.set_column(place, batch.schema.field(place), pc.replace_with_mask(old, mask, pa.array(values, old.type)))
+        return batch.filter(pa.array(keep))
 
     return map_batches(docs, run, docs.schema)

@@ -32,3 +32,10 @@ def test_decisions_take_effect(spark, documents, scratch_dir):
     assert all(steps[2][i].text == texts[i] for i in range(60))
     assert set(steps[3]) == set(steps[2]) - {64}
     assert set(steps[4]) == set(steps[3]) and all(r.n_tokens > 0 for r in steps[4].values())
+
+
+def test_short_quotes_do_not_reach_the_tokens(spark, documents, scratch_dir):
+    item, rest = " ".join(f"q{i}" for i in range(13)), " ".join(f"w{i}" for i in range(400))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    row = c.drop_benchmark_quotes(spark, documents([f"{rest} {item} {rest}"]), scratch_dir).first()
+    assert (row.text, row.n_chars) == (f"{rest} {rest}", 2 * len(rest) + 1)

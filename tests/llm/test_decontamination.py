@@ -60,6 +60,19 @@ def test_only_documents_that_quote_enough_are_dropped(spark, documents):
         assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5]
 
 
+@pytest.mark.parametrize("max_words", [d.MAX_WORDS, 5])
+def test_quotes_are_cut_out_of_documents_that_stay(spark, documents, max_words):
+    q = [f"q{i}" for i in range(13)]
+    item, other = " ".join(q), " ".join(f"r{i}" for i in range(13))
+    filler = " ".join(f"w{i}" for i in range(900))
+    nested = f"{' '.join(q[:6])} {other} {' '.join(q[6:])}"
+    bench = spark.createDataFrame([(1, item), (2, other)], "item_id bigint, text string")
+    docs = documents([f"É: {item.upper()}. {filler}", f"{filler} {nested} end", f"{item} {filler}\n{other}", f"{filler}  x", None])
+    kept = d.without_quoting_documents(docs, bench, max_words=max_words, length="n_chars")
+    want = [f"É: . {filler}", f"{filler} end", f"{filler}\n", f"{filler}  x", None]
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {i: (t, t and len(t)) for i, t in enumerate(want)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string, doc_id string")
     assert [tuple(r)[1:] for r in d.quoted_items(documents(["a b"]), none).collect()] == [(2, [], [])]
