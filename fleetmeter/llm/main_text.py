@@ -42,6 +42,11 @@ _NAME_SAYS = {
                     "subscribe toolbar widget".split(), -60),
     **dict.fromkeys("article content entry main post story".split(), 15),
 }
+# Names that begin or end so tell what a container has, or its state or topic, not what it is: has-sidebar, comments-open, tag-social.
+_HAS = frozenset("has have with without no not is hide show category tag".split())
+_STATE = frozenset("open closed enabled disabled visible hidden".split())
+# Elements around all of the page's content, whatever their names say.
+_WHOLE = frozenset(("html", "body", "main"))
 
 
 @dataclass
@@ -51,14 +56,18 @@ class Block:
     says: int  # above zero: content
 
 
-def _container_says(tag: str, attributes: str, outer: int, in_article: bool) -> int:
+def _container_says(tag: str, attributes: str, in_article: bool) -> int:
     own = _TAG_SAYS.get(tag, 0)
     if tag == "header" and in_article:
         own = 0
-    names = [n for m in _NAMES.findall(attributes) for n in _WORD.findall(m.lower())] if attributes else ()
-    named = [_NAME_SAYS[n] for n in names if n in _NAME_SAYS]
-    own = min([own, *named]) if min(named, default=0) < 0 else own + max(named, default=0)
-    return min(outer, own) if own < 0 or outer < 0 else max(outer, own)
+    named = []
+    for name in " ".join(_NAMES.findall(attributes)).lower().split() if attributes else ():
+        words = _WORD.findall(name)
+        if words and words[0] not in _HAS and (len(words) == 1 or words[-1] not in _STATE):
+            named += [_NAME_SAYS[w] for w in words if w in _NAME_SAYS]
+    if min(named, default=0) < 0 and tag not in _WHOLE:
+        return min([own, *named])
+    return own + max(0, max(named, default=0))
 
 
 def _judge(text: str, linked: int, outer: int, heading: bool) -> int:
@@ -73,8 +82,21 @@ def _judge(text: str, linked: int, outer: int, heading: bool) -> int:
 
 def read_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, with what the classifier says of each."""
+    blocks, wrappers = _read(page, frozenset())
+    return _read(page, wrappers)[0] if wrappers else blocks
+
+
+def _read(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
+    """The blocks, if the containers numbered in ``wrappers`` say nothing, and the containers that should be such.
+
+    A form, or another container named like boilerplate with an article in it, only wraps
+    the page if it holds most of the text and no article stands outside of such containers.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # name, number, what it says, inside an article
+    # Name, number, what it says, inside an article, innermost container that may be a wrapper.
+    stack: list[tuple[str, int, int, bool, int]] = [("", 0, 0, False, 0)]
+    around, held, with_article = {0: 0}, {0: 0}, set()  # by possible wrapper: the next one outside, length of text
+    free_article = False
     parts: list[str] = []
     numbers = linked = at = 0
     in_link = False
@@ -83,7 +105,8 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            name, number, says, _ = stack[-1]
+            name, number, says, _, wrapper = stack[-1]
+            held[wrapper] += len(text)
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
             own = stack[-2][1] if heading or name in ("p", "li") else number
             blocks.append(Block(text, own, _judge(text, min(linked, len(text)), says, heading)))
@@ -121,12 +144,27 @@ def read_blocks(page: str) -> list[Block]:
             if stack[-1][0] == "p" or name == "li" and stack[-1][0] == "li":
                 stack.pop()
             numbers += 1
-            _, _, outer, in_article = stack[-1]
-            stack.append((name, numbers, _container_says(name, m[3], outer, in_article), in_article or name == "article"))
+            _, _, outer, in_article, wrapper = stack[-1]
+            own = 0 if numbers in wrappers else _container_says(name, m[3], in_article)
+            if own < 0 and (name == "form" or name not in _TAG_SAYS):
+                around[numbers], held[numbers], wrapper = wrapper, 0, numbers
+                if name == "form":
+                    with_article.add(numbers)
+            elif own > 0 and name in ("article", "main"):
+                with_article.add(wrapper)
+                free_article |= name == "article" and not wrapper
+            says = min(outer, own) if own < 0 or outer < 0 else max(outer, own)
+            stack.append((name, numbers, says, in_article or name == "article", wrapper))
     if at < len(page):
         parts.append(page[at:])
     flush()
-    return blocks
+    for inner in sorted(around, reverse=True)[:-1]:
+        held[around[inner]] += held[inner]
+        if inner in with_article:
+            with_article.add(around[inner])
+    if free_article:
+        return blocks, frozenset()
+    return blocks, frozenset(n for n in around if n and n in with_article and 2 * held[n] > held[0])
 
 
 ADJACENT, TOGETHER = 4, 3

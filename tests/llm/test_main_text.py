@@ -27,6 +27,24 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"A story\n{(words * 3).strip()}\nYes.\n{(words * 2).strip()}"
 
 
+STORY = "This sentence belongs to the story and is long enough to be told apart. " * 3
+MENU = "<nav><a href=1>Home</a></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='has-sidebar'>{MENU}<article><p>{STORY}</p></article></body>",
+    f"<body class='home sidebar'>{MENU}<div><p>{STORY}</p></div></body>",
+    f"<body>{MENU}<article class='post comments-open tag-social'><p>{STORY}</p></article></body>",
+    f"<body><form id='form1'>{MENU}<article><p>{STORY}</p></article><footer>All rights reserved.</footer></form></body>",
+    f"<body><form id='form1'>{MENU}<div><p>{STORY}</p></div><footer>All rights reserved.</footer></form></body>",
+    f"<body><div class='sidebar-layout'><form>{MENU}<main><p>{STORY}</p></main></form></div></body>",
+    f"<body><div><p>{STORY}</p></div><div class='related'><article><p>Another story that you may like.</p></article></div></body>",
+    f"<body><article><p>{STORY}</p></article><div class='comments'><article><p>{'I liked this very much, thank you. ' * 20}</p></article></div></body>",
+])
+def test_wrappers_named_like_boilerplate_keep_their_article(page):
+    assert main_text(page) == STORY.strip()
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "a < b", "<p title='x", "<!-- x", "<script>x", "</p></div>", "<a href=x\">q</a>", "&am &#0; &#xD800;",
                                   "<div>" * 3000 + "x", "<p>" + "word " * 50000, "<b " * 5000])
 def test_broken_pages_do_not_fail(page):
