@@ -59,8 +59,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of each document, whether they exceed the limit, and how many characters fit in it."""
-    counts = prefix_counts.measure_documents(table(spark, base, "documents"), tokenizer_file(BYTE_TOKENIZER), TOKEN_LIMIT)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fit_chars")
+    counted = stored(prefix_counts.count_prefixes(table(spark, base, "documents"), tokenizer_file(BYTE_TOKENIZER)), "prefix-counts")
+    return prefix_counts.fit_into(counted, TOKEN_LIMIT).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fit_chars")
 
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:

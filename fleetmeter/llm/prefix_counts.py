@@ -3,16 +3,21 @@
 For each place in a piece there is exactly one vocabulary token with which the
 encoding of the text up to there ends, and what stands before that token is the
 encoding of the shorter prefix. So one pass from left to right finds the last token of
-each prefix from the shorter ones, and the count is one more than theirs. Budget and
-truncation questions are then lookups.
+each prefix from the shorter ones, and the count is one more than theirs.
+
+The counts of a text are kept as steps, a byte each: by how much the count changes (plus
+8, high half) and for how many characters it then stays (low half). Steps of a text are
+those of its words one after the other. Budget and truncation questions are then
+lookups, for any limit, without the text or the tokenizer.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import accumulate
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,7 +25,33 @@ from fleetmeter.llm.batches import map_batches, texts
 from fleetmeter.llm.bpe import NEVER, MergeRules, merge_rules
 
 REMEMBERED = 500_000
-_SPACES = re.compile(r"\s+")
+# White space as tokenizers see it: four control characters that Python counts too are none.
+_SPACES = re.compile(r"[^\S\x1c-\x1f]{2,}")
+_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+
+
+def pack(counts: list[int]) -> bytes:
+    """Steps of the token counts of all prefixes, which begin with that of the empty one."""
+    out = bytearray()
+    for before, count in pairwise(counts):
+        change = count - before
+        if not change and out and out[-1] & 15 < 15:
+            out[-1] += 1
+            continue
+        while not -8 <= change <= 7:
+            part = max(-8, min(7, change))
+            out.append(part + 8 << 4)
+            change -= part
+        out.append(change + 8 << 4 | 1)
+    return bytes(out)
+
+
+def unpack(steps: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token counts in text order, and the length of the longest prefix up to which each holds."""
+    s = np.frombuffer(steps, np.uint8)
+    stays = s & 15
+    counts, ends = np.cumsum((s >> 4).astype(np.int64) - 8), np.cumsum(stays, dtype=np.int64)
+    return counts[stays > 0], ends[stays > 0]
 
 
 class PrefixCounter:
@@ -31,8 +62,8 @@ class PrefixCounter:
         self.right: dict[str, list[tuple[str, int]]] = {}
         self.left: dict[str, list[tuple[str, int]]] = {}
         self.fits = lru_cache(maxsize=1 << 18)(self._fits)
-        self.words: dict[str, int] = {}
-        self.whole = lru_cache(maxsize=1 << 18)(lambda piece: self.piece(piece)[-1])
+        self.words: dict[str, bytes] = {}
+        self.piece = lru_cache(maxsize=1 << 17)(self._piece)
 
     def _edge(self, token: str, side: int, known: dict) -> list[tuple[str, int]]:
         """The parts that stood at one end of a token while it was merged, and the rank that ended each."""
@@ -58,7 +89,7 @@ class PrefixCounter:
                     return False
         return True
 
-    def piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> list[int]:
         """Token count of each prefix of a piece (in the byte alphabet), the empty one first."""
         ids, fits, longest = self.rules.ids, self.fits, self.rules.longest
         counts, last = [0], [""]
@@ -85,9 +116,12 @@ class PrefixCounter:
                 continue
             for piece, (a, b) in self.rules.pieces(part):
                 so_far, counts, place = out[-1], self.piece(piece), 0
-                for c in part[a:b]:
-                    place += len(c.encode())
-                    out.append(so_far + counts[place])
+                if len(piece) == b - a:
+                    out += [so_far + n for n in counts[1:]]
+                else:
+                    for c in part[a:b]:
+                        place += len(c.encode())
+                        out.append(so_far + counts[place])
                 if piece[0] == "'" and b - a == 3 and piece[1:] in ("re", "ve", "ll"):
                     out[-2] = so_far + 2  # cut short, it is no contraction: the quote and the letter part
             # A cut inside white space leaves one run at the end, which is a piece of its own.
@@ -100,50 +134,21 @@ class PrefixCounter:
                     out[i] = out[begun + a] + counts[place]
         return out
 
-    def total(self, text: str) -> int:
-        """Tokens of a whole text."""
-        return sum(1 if part in self.rules.special else sum(self.whole(p) for p, _ in self.rules.pieces(part))
-                   for part in self.rules.by_special(text) if part)
-
-    def by_word(self, text: str) -> list[int] | None:
-        """Tokens of each word with the space before it, or None where spaces don't stand singly."""
+    def steps(self, text: str) -> bytes:
+        """Steps of the token counts of all prefixes of ``text``."""
         if any(s in text for s in self.rules.special):
-            return None
-        head, *rest = text.split(" ")
-        if not head or head[-1].isspace():
-            return None
-        known = self.words
-        counts = [known.get(w) for w in rest]
-        if None in counts:
+            return pack(self.prefixes(text))
+        known, words = self.words, _WORDS.findall(text)
+        steps = list(map(known.get, words))
+        if None in steps:
             if len(known) > REMEMBERED:
                 known.clear()
-            for i in [i for i, n in enumerate(counts) if n is None]:
-                w = rest[i]
+            for i in [i for i, s in enumerate(steps) if s is None]:
+                w = words[i]
                 if w not in known:
-                    if not w or w[0].isspace() or w[-1].isspace():
-                        return None
-                    known[w] = self.total(" " + w)
-                counts[i] = known[w]
-        return [self.total(head), *counts]
-
-    def measure(self, text: str, limit: int) -> tuple[int, int]:
-        """Tokens of the text, and code points of its longest prefix of at most ``limit`` tokens."""
-        words = self.by_word(text)
-        if words is None:
-            total = self.total(text)
-            if total <= limit:
-                return total, len(text)
-            counts = self.prefixes(text)
-            return total, max(i for i, n in enumerate(counts) if n <= limit)
-        total = sum(words)
-        if total <= limit:
-            return total, len(text)
-        sums = list(accumulate(words, initial=0))
-        over = next(i for i, n in enumerate(sums) if n > limit) - 1
-        parts = text.split(" ")
-        done = len(" ".join(parts[:over]))
-        counts = self.prefixes(" " * (over > 0) + parts[over])
-        return total, done + max(i for i, n in enumerate(counts) if n <= limit - sums[over])
+                    known[w] = pack(self.prefixes(w))
+                steps[i] = known[w]
+        return b"".join(steps)
 
 
 @lru_cache(maxsize=2)
@@ -151,8 +156,8 @@ def prefix_counter(path: str) -> PrefixCounter:
     return PrefixCounter(merge_rules(path))
 
 
-def measure_documents(docs: DataFrame, path: str, limit: int) -> DataFrame:
-    """Per document: n_bytes, n_tokens, and ``fit_chars``, how much of the text fits into ``limit`` tokens.
+def count_prefixes(docs: DataFrame, path: str) -> DataFrame:
+    """Per document: n_bytes, and ``steps``, the token counts of all prefixes of its text.
 
     ``path`` names a byte-level BPE file that every worker can read. Counts are those
     of the tokenizers library without added special tokens; special strings inside a
@@ -162,11 +167,30 @@ def measure_documents(docs: DataFrame, path: str, limit: int) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counter = prefix_counter(path)
         column = texts(batch)
-        rows = [counter.measure(t, limit) for t in column.to_pylist()]
         return pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "n_bytes": pa.array([len(t.as_buffer()) for t in column], pa.int64()),
-            "n_tokens": pa.array([n for n, _ in rows], pa.int64()),
-            "fit_chars": pa.array([c for _, c in rows], pa.int64())})
+            "steps": pa.array([counter.steps(t.as_py()) for t in column], pa.binary())})
+
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, n_bytes bigint, steps binary")
+
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, n_bytes bigint, n_tokens bigint, fit_chars bigint")
+def fit_into(counted: DataFrame, limit: int) -> DataFrame:
+    """Per counted document: n_bytes, n_tokens, and ``fit_chars``, how much of the text fits into ``limit`` tokens."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        total, fit = [], []
+        for steps in batch.column("steps"):
+            counts, ends = unpack(steps.as_buffer())
+            fitting = np.flatnonzero(counts <= limit)
+            total.append(int(counts[-1]) if len(counts) else 0)
+            fit.append(int(ends[fitting[-1]]) if len(fitting) else 0)
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": batch.column("n_bytes"),
+                                "n_tokens": pa.array(total, pa.int64()), "fit_chars": pa.array(fit, pa.int64())})
+
+    return map_batches(counted, run, "doc_id bigint, n_bytes bigint, n_tokens bigint, fit_chars bigint")
+
+
+def measure_documents(docs: DataFrame, path: str, limit: int) -> DataFrame:
+    """``fit_into`` for documents whose counts aren't stored."""
+    return fit_into(count_prefixes(docs, path), limit)

@@ -3,7 +3,7 @@
 import os
 import random
 
-from fleetmeter.llm.prefix_counts import measure_documents, prefix_counter
+from fleetmeter.llm.prefix_counts import count_prefixes, fit_into, measure_documents, pack, prefix_counter, unpack
 from fleetmeter.llm.wordwise import load_tokenizer
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -26,6 +26,28 @@ def test_every_prefix():
         assert counter.prefixes(text) == [library(text[:i]) for i in range(len(text) + 1)], text
 
 
+def every(steps):
+    counts, ends = unpack(steps)
+    out = [0]
+    for count, end in zip(counts.tolist(), ends.tolist()):
+        out += [count] * (end + 1 - len(out))
+    return out
+
+
+def test_stored_counts_hold_every_prefix(spark, documents):
+    texts = [None, "", *samples(), "!\x1c! \x1c\x1d b", "some  words\n\n and more\u00a0of them \n"]
+    counted = count_prefixes(documents(texts), BYTES).localCheckpoint()
+    for r in counted.collect():
+        t = texts[r.doc_id] or ""
+        assert every(r.steps) == [library(t[:i]) for i in range(len(t) + 1)], t
+    for limit in (1, 7):
+        for r in fit_into(counted, limit).collect():
+            t = texts[r.doc_id] or ""
+            assert r.fit_chars == max(i for i in range(len(t) + 1) if library(t[:i]) <= limit)
+    jumps = [0, 1, 1, 40, 3, *[3] * 50, 300, 0]
+    assert every(pack(jumps)) == jumps
+
+
 def test_documents(spark, documents):
     special = "a <|endoftext|> b<|endoftext|><|endoftext|>\n c"
     texts = [None, "", " ", special, "word " * 30000, "x" * 3000, *samples()]
