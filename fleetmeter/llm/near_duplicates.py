@@ -52,7 +52,7 @@ def _shingles(column: pa.LargeStringArray) -> Iterator[tuple[int, np.ndarray, np
                 own = runs[a:b - SHINGLE + 1] if b - a >= SHINGLE else sequence_hashes(words.hashes[a:b], b - a)
                 own = np.sort(own >> U(32))
                 edges = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]]))
-                yield i, own[edges[:-1]].astype(np.uint32), np.minimum(np.diff(edges), 65535).astype(np.uint16)
+                yield i, own[edges[:-1]].astype(np.uint32), np.diff(edges).astype(np.uint32)
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
@@ -173,7 +173,7 @@ def _vectors(docs: DataFrame) -> DataFrame:
 
 def _read(shingles: bytes, times: bytes, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     s = np.frombuffer(shingles, np.uint32)
-    return s, _weigh(s, np.frombuffer(times, np.uint16), weights)
+    return s, _weigh(s, np.frombuffer(times, np.uint32), weights)
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:

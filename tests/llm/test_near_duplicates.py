@@ -74,3 +74,8 @@ def test_one_of_each_class_stays(spark, documents):
     kept = n.without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
     assert n.duplicate_classes(docs.where("false")).count() == 0
+
+
+def test_one_word_repeated_very_often(spark, documents):
+    texts = ["x " * 100_000, "x " * 300_000, "x " * 290_000]
+    assert {r.doc_id: r.class_id for r in n.duplicate_classes(documents(texts)).collect()} == {0: 0, 1: 1, 2: 1}
