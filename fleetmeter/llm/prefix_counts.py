@@ -19,15 +19,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetmeter.llm.batches import map_batches, texts
+from fleetmeter.llm.batches import map_batches, text_slices, texts
 from fleetmeter.llm.bpe import NEVER, MergeRules, merge_rules
+from fleetmeter.llm.prefix_tables import LONGEST, PrefixTables, prefix_tables
 
 REMEMBERED = 500_000
+PIECES_AT_A_TIME = 30_000
+SLICE_BYTES = 4 << 20  # so many words are new at once that working on them side by side pays
 # White space as tokenizers see it: four control characters that Python counts too are none.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]{2,}")
-_WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Runs that are cut into pieces alike in any text: words with at most one space before them, a single other
+# white space before a word, and longer runs of white space with the word after them.
+WORDS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f](?=[\S\x1c-\x1f])|[^\S\x1c-\x1f]+[\S\x1c-\x1f]*")
+# Words of ASCII and accented Latin letters, digits and signs, without quotes that could begin a contraction.
+PLAIN = re.compile(r" ?[!-&(-~À-ÖØ-öø-ÿ]+")
+PLAIN_PIECES = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[!-/:-@[-`{-~]+")
 
 
 def pack(counts: list[int]) -> bytes:
@@ -57,12 +66,13 @@ def unpack(steps: bytes) -> tuple[np.ndarray, np.ndarray]:
 class PrefixCounter:
     """Prefix token counts under a byte-level BPE tokenizer without text normalisation."""
 
-    def __init__(self, rules: MergeRules) -> None:
-        self.rules = rules
+    def __init__(self, rules: MergeRules, tables: PrefixTables) -> None:
+        self.rules, self.tables = rules, tables
         self.right: dict[str, list[tuple[str, int]]] = {}
         self.left: dict[str, list[tuple[str, int]]] = {}
         self.fits = lru_cache(maxsize=1 << 18)(self._fits)
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # steps of words
+        self.pieces: dict[str, bytes] = {}  # steps of pieces
         self.piece = lru_cache(maxsize=1 << 17)(self._piece)
 
     def _edge(self, token: str, side: int, known: dict) -> list[tuple[str, int]]:
@@ -134,26 +144,65 @@ class PrefixCounter:
                     out[i] = out[begun + a] + counts[place]
         return out
 
-    def steps(self, text: str) -> bytes:
-        """Steps of the token counts of all prefixes of ``text``."""
-        if any(s in text for s in self.rules.special):
-            return pack(self.prefixes(text))
-        known, words = self.words, _WORDS.findall(text)
-        steps = list(map(known.get, words))
-        if None in steps:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for i in [i for i, s in enumerate(steps) if s is None]:
-                w = words[i]
-                if w not in known:
-                    known[w] = pack(self.prefixes(w))
-                steps[i] = known[w]
-        return b"".join(steps)
+    def _learn(self, words: list[str]) -> None:
+        """Work out the steps of new words: the pieces of plain ones all at a time, others one by one."""
+        known, plain = self.known, PLAIN.fullmatch
+        cut = {}
+        for w in words:
+            if plain(w):
+                cut[w] = PLAIN_PIECES.findall(w)
+            else:
+                known[w] = pack(self.prefixes(w))
+        pieces = self.pieces
+        new = list({p for parts in cut.values() for p in parts if p not in pieces})
+        for a in range(0, len(new), PIECES_AT_A_TIME):
+            some = new[a:a + PIECES_AT_A_TIME]
+            pieces.update(zip(some, self._packed(some)))
+        for w, parts in cut.items():
+            known[w] = b"".join([pieces[p] for p in parts])
+
+    def _packed(self, pieces: list[str]) -> list[bytes]:
+        """Steps of each piece."""
+        raw = [p.encode() for p in pieces]
+        out = {i: pack(self.prefixes(pieces[i])) for i, p in enumerate(raw) if len(p) > LONGEST}
+        short = [i for i in range(len(raw)) if i not in out]
+        if short:
+            solved = self.tables.solve([raw[i] for i in short])
+            rows, counts = solved.rows, solved.counts[1:].T
+            ends = np.arange(rows.shape[1]) < solved.sizes[:, None]  # of characters, in bytes
+            ends[:, :-1] &= (rows[:, 1:] & 0xC0) != 0x80
+            piece = np.nonzero(ends)[0]
+            count = counts[ends].astype(np.int64)
+            first = np.diff(piece, prepend=-1) > 0
+            change = np.where(first, count, np.diff(count, prepend=0))
+            begin = np.flatnonzero(change)  # a piece's first character always adds a token
+            stays = np.diff(begin, append=len(change))
+            steps = ((change[begin] + 8) << 4 | stays).astype(np.uint8).tobytes()
+            large = np.unique(piece[begin[(np.abs(change[begin] + 0.5) > 7.5) | (stays > 15)]])
+            borders = np.searchsorted(piece[begin], np.arange(len(short) + 1)).tolist()
+            for i, a, b in zip(short, borders, borders[1:]):
+                out[i] = steps[a:b]
+            for i in large.tolist():
+                out[short[i]] = pack([0, *count[piece == i].tolist()])
+        return [out[i] for i in range(len(raw))]
+
+    def steps(self, texts: list[str]) -> list[bytes]:
+        """Steps of the token counts of all prefixes of each text."""
+        words = [[] if any(s in t for s in self.rules.special) else WORDS.findall(t) for t in texts]
+        distinct = set().union(*words)
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            self.pieces.clear()
+            new = distinct
+        self._learn(list(new))
+        known = self.known
+        return [b"".join([known[w] for w in ws]) if ws else pack(self.prefixes(t)) for t, ws in zip(texts, words)]
 
 
 @lru_cache(maxsize=2)
 def prefix_counter(path: str) -> PrefixCounter:
-    return PrefixCounter(merge_rules(path))
+    return PrefixCounter(merge_rules(path), prefix_tables(path))
 
 
 def count_prefixes(docs: DataFrame, path: str) -> DataFrame:
@@ -167,10 +216,11 @@ def count_prefixes(docs: DataFrame, path: str) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         counter = prefix_counter(path)
         column = texts(batch)
-        return pa.record_batch({
-            "doc_id": batch.column("doc_id"),
-            "n_bytes": pa.array([len(t.as_buffer()) for t in column], pa.int64()),
-            "steps": pa.array([counter.steps(t.as_py()) for t in column], pa.binary())})
+        steps: list[bytes] = []
+        for a, b, _, _ in text_slices(column, SLICE_BYTES):
+            steps += counter.steps(column.slice(a, b - a).to_pylist())
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "n_bytes": pc.binary_length(column).cast(pa.int64()),
+                                "steps": pa.array(steps, pa.binary())})
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, n_bytes bigint, steps binary")
 

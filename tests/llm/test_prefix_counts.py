@@ -5,6 +5,7 @@ import random
 
 from fleetmeter.llm.prefix_counts import count_prefixes, fit_into, measure_documents, pack, prefix_counter, unpack
 from fleetmeter.llm.wordwise import load_tokenizer
+from fleetmeter.sources.work import stored
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -36,7 +37,7 @@ def every(steps):
 
 def test_stored_counts_hold_every_prefix(spark, documents):
     texts = [None, "", *samples(), "!\x1c! \x1c\x1d b", "some  words\n\n and more\u00a0of them \n"]
-    counted = count_prefixes(documents(texts), BYTES).localCheckpoint()
+    counted = stored(count_prefixes(documents(texts), BYTES), "counted")
     for r in counted.collect():
         t = texts[r.doc_id] or ""
         assert every(r.steps) == [library(t[:i]) for i in range(len(t) + 1)], t
