@@ -16,6 +16,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -238,6 +239,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame
     return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, ids binary", ROWS_AT_A_TIME)
 
 
+def _decoded(ids: np.ndarray, strings: dict[int, str]) -> str:
+    numbers = ids.tolist()
+    try:
+        return " ".join([strings[i] for i in numbers])
+    except KeyError:
+        return " ".join([strings[i] for i in numbers if i in strings])
+
+
 def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, ids and ``text``: the tokens' strings, special ones included, joined by spaces.
 
@@ -247,13 +256,30 @@ def decode_documents(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         strings = merge_rules(tokenizer).strings
-        out = []
-        for ids in batch.column("ids"):
-            numbers = np.frombuffer(ids.as_buffer(), "<u4").tolist() if ids.is_valid else []
-            try:
-                out.append(" ".join([strings[i] for i in numbers]))
-            except KeyError:
-                out.append(" ".join([strings[i] for i in numbers if i in strings]))
+        none = np.zeros(0, "<u4")
+        out = [_decoded(np.frombuffer(ids.as_buffer(), "<u4") if ids.is_valid else none, strings) for ids in batch.column("ids")]
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": pa.array(out, pa.string())})
 
     return map_batches(tokens.select("doc_id", "ids"), run, "doc_id bigint, ids binary, text string", ROWS_AT_A_TIME)
+
+
+def round_trip_digests(docs: DataFrame, tokenizer: str, lexicon: str) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 of each document's ids and of the text they decode to.
+
+    What :func:`encode_documents` and :func:`decode_documents` give, in one step for each
+    slice of text: neither ids nor decoded texts leave the worker or pile up in it.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        strings = merge_rules(tokenizer).strings
+        n, ids_digest, text_digest = [], [], []
+        for _, _, data, offsets in text_slices(texts(batch)):
+            for ids in _encode_slice(data, offsets, _mapped(lexicon), tokenizer):
+                n.append(len(ids) // 4)
+                ids_digest.append(sha256(ids).hexdigest())
+                text_digest.append(sha256(_decoded(np.frombuffer(ids, "<u4"), strings).encode()).hexdigest())
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(n, pa.int64()),
+                                "ids_sha256": pa.array(ids_digest, pa.string()), "decoded_sha256": pa.array(text_digest, pa.string())})
+
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+                       ROWS_AT_A_TIME)

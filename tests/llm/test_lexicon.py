@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -35,11 +36,15 @@ def test_same_ids_and_text_as_the_library(spark, documents, size):
     words = x.frequent_words(docs, size) if size else []
     if size == 5:
         assert words == [b"the", b"cat", b"sat", b"a", b"and"]
-    tokens = x.encode_documents(docs, WORDS, x.publish_lexicon(spark, words, WORDS))
+    name = x.publish_lexicon(spark, words, WORDS)
+    tokens = x.encode_documents(docs, WORDS, name)
+    digests = {r.doc_id: r for r in x.round_trip_digests(docs, WORDS, name).collect()}
     tok = load_tokenizer(WORDS)
     rows = {r.doc_id: r for r in x.decode_documents(tokens, WORDS).collect()}
     for i, text in enumerate(texts):
         ids = tok.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(rows[i].ids, "<u4").tolist() == ids
         assert rows[i].text == tok.decode(ids, skip_special_tokens=False)
+        assert (digests[i].n_tokens, digests[i].ids_sha256, digests[i].decoded_sha256) == (
+            len(ids), sha256(rows[i].ids).hexdigest(), sha256(rows[i].text.encode()).hexdigest())
     assert x.decode_documents(tokens.where("false"), WORDS).count() == 0
