@@ -12,12 +12,12 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.llm import decontamination, lexicon, main_text, near_duplicates, prefix_counts, quality, repeated_passages, token_files
-from fleetmeter.llm import url_rules, wordwise
+from fleetmeter.llm import conversation_trie, decontamination, lexicon, main_text, near_duplicates, prefix_counts, quality
+from fleetmeter.llm import repeated_passages, sequence_packing, token_alignment, token_files, url_rules, wordwise
 from fleetmeter.sources.work import stored, work_folder
 
 WORD_TOKENIZER, WORD_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 49408, 1
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 GOOD = 0.7
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -94,11 +94,15 @@ def benchmark_quotes(spark: SparkSession, base: str) -> DataFrame:
         ((F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))).alias("contaminated"))
 
 
-def word_tokens(docs: DataFrame) -> DataFrame:
-    """Token ids of each document, encoded through a lexicon of the documents' own frequent words."""
+def word_lexicon(docs: DataFrame) -> tuple[str, str]:
+    """The tokenizer's file and a lexicon of the documents' own frequent words for it."""
     path = tokenizer_file(WORD_TOKENIZER)
-    name = lexicon.publish_lexicon(docs.sparkSession, lexicon.frequent_words(docs), path)
-    return lexicon.encode_documents(docs, path, name)
+    return path, lexicon.publish_lexicon(docs.sparkSession, lexicon.frequent_words(docs), path)
+
+
+def word_tokens(docs: DataFrame) -> DataFrame:
+    """Token ids of each document."""
+    return lexicon.encode_documents(docs, *word_lexicon(docs))
 
 
 def n_tokens(ids: str = "ids") -> F.Column:
@@ -107,6 +111,20 @@ def n_tokens(ids: str = "ids") -> F.Column:
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    decoded = lexicon.decode_documents(word_tokens(table(spark, base, "documents")), tokenizer_file(WORD_TOKENIZER))
-    return decoded.select("doc_id", n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    docs = table(spark, base, "documents")
+    return lexicon.round_trip_digests(docs, *word_lexicon(docs))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return sequence_packing.pack_documents(table(spark, base, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def shared_conversation_prefixes(spark: SparkSession, base: str) -> DataFrame:
+    """The prefixes that conversations share, and the text they save when each is encoded once."""
+    return conversation_trie.conversation_trie(table(spark, base, "conversations"))
+
+
+def tokenizer_links(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers are linked in each document, and how common those links are."""
+    return token_alignment.align_tokenizers(table(spark, base, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
