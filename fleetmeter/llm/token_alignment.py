@@ -27,7 +27,8 @@ from fleetmeter.llm.batches import text_slices, texts
 from fleetmeter.llm.token_bytes import ByteTokens, PieceTokens, byte_tokens, piece_tokens
 from fleetmeter.sources.work import stored
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20  # longer slices repeat more of their pairs
+BYTES_AT_A_TIME = 1 << 19
 ID_BITS = 20  # a pair is the first id times 2**20, plus the second
 
 
@@ -131,11 +132,10 @@ def _only(ids: np.ndarray, n: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray,
     return (ids, n) if kept.all() else (ids[np.repeat(kept, n)], np.where(kept, n, 0))
 
 
-def _align_slice(column: list[str], a_tokens: ByteTokens, b_tokens: PieceTokens, writer: GroupText) -> dict[str, list]:
-    given = [" " + t if t else "" for t in column]
-    raw = [t.encode() for t in given]
+def _align_texts(raw: list[bytes], a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray,
+                 a_tokens: ByteTokens, b_tokens: PieceTokens, writer: GroupText) -> dict[str, np.ndarray]:
+    """What is returned of each text, and the linked pairs of ids of all texts in a row."""
     data = np.frombuffer(b"".join(raw), np.uint8)
-    (a, n_a), (b, n_b) = a_tokens.encode(given), b_tokens.encode(given)
     kept = _faithful(raw, data, a, n_a, a_tokens) & _faithful(raw, data, b, n_b, b_tokens)
     (a, n_a), (b, n_b) = _only(a, n_a, kept), _only(b, n_b, kept)
     found = align(a, b, a_tokens.lengths[a], b_tokens.lengths[b])
@@ -145,21 +145,38 @@ def _align_slice(column: list[str], a_tokens: ByteTokens, b_tokens: PieceTokens,
     strings = writer.write(found)
     borders = [0, *(a_ends + b_ends).tolist()]
     written = [sha256(b"".join(strings[x:y].tolist())[:-1]).hexdigest() if y > x else "" for x, y in zip(borders, borders[1:])]
-
     links = found.overlaps()
     pairs = a[np.repeat(np.arange(len(a)), np.diff(links.bounds))].astype(np.int64) << ID_BITS | b[links.columns]
-    link_ends = links.bounds[a_ends]
-    document = np.repeat(np.arange(len(raw)), np.diff(link_ends, prepend=0))
+    return {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups, prepend=0), "n_links": np.diff(links.bounds[a_ends], prepend=0),
+            "groups_sha256": np.array(written, object), "pairs": pairs}
+
+
+def _align_slice(given: list[str], a_tokens: ByteTokens, b_tokens: PieceTokens, writer: GroupText) -> dict[str, np.ndarray | list]:
+    """Encode a slice's texts at once, and align them a few at a time."""
+    raw = [t.encode() for t in given]
+    encoded = [tokens.encode(given) for tokens in (a_tokens, b_tokens)]
+    ends = [np.concatenate([[0], np.cumsum(n)]) for _, n in encoded]
+    size = np.cumsum([len(r) for r in raw])
+    borders = np.unique([0, *np.searchsorted(size, np.arange(BYTES_AT_A_TIME, size[-1], BYTES_AT_A_TIME), "right"), len(raw)]).tolist()
+    parts = []
+    for x, y in zip(borders, borders[1:]):
+        some = [part for (ids, n), end in zip(encoded, ends) for part in (ids[end[x]:end[y]], n[x:y])]
+        parts.append(_align_texts(raw[x:y], *some, a_tokens, b_tokens, writer))
+    found = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+    return found | _slice_matrix(found["n_links"], found.pop("pairs"))
+
+
+def _slice_matrix(n_links: np.ndarray, pairs: np.ndarray) -> dict[str, list]:
+    """The slice's distinct pairs, how many of its texts link each, and the texts' rows of the matrix of texts by pairs."""
     distinct, pair = np.unique(pairs, return_inverse=True)
-    places = document * max(len(distinct), 1) + pair
+    places = np.repeat(np.arange(len(n_links)), n_links) * max(len(distinct), 1) + pair
     places.sort()
     first = np.flatnonzero(np.diff(places, prepend=-1))
     document, pair = np.divmod(places[first], max(len(distinct), 1))
-    bounds = np.searchsorted(document, np.arange(len(raw) + 1)).tolist()
-    times = np.diff(first, append=len(places))
-    return {"n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups, prepend=0), "n_links": np.diff(link_ends, prepend=0),
-            "groups_sha256": written, "links": [_pack(pair[x:y], times[x:y]) for x, y in zip(bounds, bounds[1:])],
-            "pairs": [distinct, *[None] * (len(raw) - 1)], "docs": [np.bincount(pair, minlength=len(distinct)), *[None] * (len(raw) - 1)]}
+    bounds = np.searchsorted(document, np.arange(len(n_links) + 1)).tolist()
+    times, others = np.diff(first, append=len(places)), [None] * (len(n_links) - 1)
+    return {"links": [_pack(pair[x:y], times[x:y]) for x, y in zip(bounds, bounds[1:])],
+            "pairs": [distinct, *others], "docs": [np.bincount(pair, minlength=len(distinct)), *others]}
 
 
 def _pack(pairs: np.ndarray, times: np.ndarray) -> bytes:
@@ -187,7 +204,8 @@ def linked_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         for batch in batches:
             column = texts(batch)
             for start, end, _, _ in text_slices(column, SLICE_BYTES):
-                found = _align_slice(column.slice(start, end - start).to_pylist(), a_tokens, b_tokens, writer)
+                given = [" " + t if t else "" for t in column.slice(start, end - start).to_pylist()]
+                found = _align_slice(given, a_tokens, b_tokens, writer)
                 found |= {"doc_id": batch.column("doc_id").slice(start, end - start), "slice": np.full(end - start, number)}
                 yield pa.record_batch([pa.array(found[f.name], f.type) for f in schema], schema=schema)
                 number += 1

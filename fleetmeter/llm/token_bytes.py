@@ -16,7 +16,7 @@ from fleetmeter.llm.prefix_counts import PIECES_AT_A_TIME, PLAIN, PLAIN_PIECES,
 from fleetmeter.llm.prefix_tables import LONGEST, prefix_tables
 from fleetmeter.llm.wordwise import flat_lists
 
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class _WordMemory:
