@@ -16,7 +16,9 @@ from fleetmeter.operators.usage import ANNUAL_DAYS, avg_col, newest_non_null, we
 from fleetmeter.operators.weights import fit_weights
 from fleetmeter.plans.common import ingested, output_root, settings_for, table
 from fleetmeter.schema import USAGE_SUMMARY
+from fleetmeter.sources.database import Database, replace_tables
 from fleetmeter.sources.sinks import current_version, new_version, publish, read_current, replace_table
+from fleetmeter.sources.work import stored
 
 
 def _series(spark: SparkSession, base: str, as_of=None, key: str = "serial", partner: str = "dbs_serial"):
@@ -65,7 +67,7 @@ def capped_intervals(spark: SparkSession, base: str) -> DataFrame:
     return history.capped_intervals(series)
 
 
-def usage_summary(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:
+def usage_summary(spark: SparkSession, base: str | Database, as_of: datetime | None = None) -> DataFrame:
     """Per machine: latest reading, capped daily averages, annual hours, weighted score."""
     series, s = _series(spark, base, as_of)
     return usage.summarize_series(series, s)
@@ -206,16 +208,20 @@ def run_audit(spark: SparkSession, base: str, as_of: datetime | None = None, sum
     return out
 
 
-def refresh_usage_table(spark: SparkSession, base: str, as_of: datetime | None = None,
-                        out: str | None = None) -> DataFrame:
+def refresh_usage_table(spark: SparkSession, base: str | Database, as_of: datetime | None = None,
+                        out: str | Database | None = None) -> DataFrame:
     """Production run: compute the usage summary and replace the target table as one unit.
 
-    The summary and the stage counts of the run are written as one new version,
-    which becomes current when both are complete. Any failure raises and leaves the
-    previous version of both current.
+    ``out`` is a folder or a database. The summary and the stage counts of the run
+    (``usage_summary`` and ``run_audit``) become current together, when both are complete.
+    Any failure raises and leaves the previous version of both current.
     """
-    root = output_root(spark, "refresh_usage_table", out, base)
     summary = usage_summary(spark, base, as_of).select(*USAGE_SUMMARY.fieldNames())
+    if isinstance(out, Database):
+        summary = stored(summary, "usage-summary")
+        replace_tables(out, {"usage_summary": summary, "run_audit": run_audit(spark, base, as_of, summary)})
+        return out.read(spark, "usage_summary")
+    root = output_root(spark, "refresh_usage_table", out, base)
     version = new_version(root)
     summary.write.parquet(f"{version}/usage_summary")
     written = spark.read.parquet(f"{version}/usage_summary")

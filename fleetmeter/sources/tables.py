@@ -14,6 +14,7 @@ from typing import Mapping, Union
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter import schema as sch
+from fleetmeter.sources.database import Database
 
 TableLocation = Union[str, Mapping[str, str]]
 
@@ -38,9 +39,16 @@ def read_table(spark: SparkSession, location: TableLocation, name: str) -> DataF
     Fails with ``SchemaMismatch`` when a required column is missing or typed
     differently; only the table's metadata is read for that check.
     """
-    declared = sch.TABLES[name]
-    df = _load(spark, location)
-    return sch.validate(df, declared, sch.OPTIONAL_COLUMNS.get(name, ()), name)
+    return _checked(_load(spark, location), name)
+
+
+def _checked(df: DataFrame, name: str) -> DataFrame:
+    return sch.validate(df, sch.TABLES[name], sch.OPTIONAL_COLUMNS.get(name, ()), name)
+
+
+def read_input(spark: SparkSession, base: str | Database, name: str) -> DataFrame:
+    """Table ``name`` of a folder of tables or of a database, with its declared schema."""
+    return _checked(base.scan(spark, name), name) if isinstance(base, Database) else read_table(spark, table_location(base, name), name)
 
 
 def read_readings(spark: SparkSession, location: TableLocation) -> DataFrame:
