@@ -2,13 +2,15 @@
 
 These operators back the report jobs. The series steps reuse the bucketed
 predecessor lookup of ``series``; the first-seen date rides on its per-slice
-table. Quartiles come from a per-machine aggregation joined back on the key,
+table. Quartiles come from counts in ranges and are joined back on the key,
 which adaptive execution broadcasts when small and splits when a key is
 skewed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from fleetmeter.schema import READING_COLUMNS
 from fleetmeter.settings import DEFAULT_SETTINGS, UsageSettings
 
 DELTA_COLUMNS = ("smu_diff", "days_diff", "daily_smu")
+RATE_RANGES = 4096
 
 
 def plausible(ingested: DataFrame, settings: UsageSettings = DEFAULT_SETTINGS, key: str = "dbs_serial") -> DataFrame:
@@ -130,6 +133,36 @@ def clean_readings_by_meter(ingested: DataFrame, settings: UsageSettings = DEFAU
     return kept.select(*READING_COLUMNS, *DELTA_COLUMNS, "first_seen_ts")
 
 
+def quartiles(values: DataFrame, key: str, value: str, span: tuple[float, float], ranges: int = RATE_RANGES) -> DataFrame:
+    """Exact first and third quartile of ``value`` per key (``q1``, ``q3``), without holding a key's values anywhere.
+
+    Values, none null and all within ``span``, are counted in equal ranges. The counts tell which ranges hold
+    the order statistics at p x (n - 1); only the distinct values of those ranges are put in order.
+    """
+    lo, hi = span
+    place = F.floor((F.col(value) - F.lit(lo)) / F.lit((hi - lo) / ranges)).alias("range")
+    distinct = values.groupBy(key, value, place).agg(F.count("*").alias("n"))
+    by_range = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = distinct.groupBy(key, "range").agg(F.sum("n").alias("in_range")).select(
+        key, "range", "in_range", F.coalesce(F.sum("in_range").over(by_range), F.lit(0)).alias("before"),
+        F.sum("in_range").over(Window.partitionBy(key)).alias("total"))
+    positions = [p * (F.col("total") - 1) for p in (0.25, 0.75)]
+    wanted = [f(p).cast("bigint") for p in positions for f in (F.floor, F.ceil)]
+    holds = reduce(lambda a, b: a | b, [(w >= F.col("before")) & (w < F.col("before") + F.col("in_range")) for w in wanted])
+    inside = Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.join(counts.where(holds), [key, "range"]).withColumn(
+        "first", F.col("before") + F.coalesce(F.sum("n").over(inside), F.lit(0)))
+    found = ranked.groupBy(key, "total").agg(*[
+        F.max(F.when((w >= F.col("first")) & (w < F.col("first") + F.col("n")), F.col(value))).alias(f"v{i}")
+        for i, w in enumerate(wanted)])
+
+    def between(p: Column, low: str, high: str) -> Column:
+        return F.when(F.col(low) == F.col(high), F.col(low)).otherwise(
+            F.col(low) * (F.ceil(p) - p) + F.col(high) * (p - F.floor(p)))
+
+    return found.select(key, between(positions[0], "v0", "v1").alias("q1"), between(positions[1], "v2", "v3").alias("q3"))
+
+
 def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Null daily rates outside the plausible range, then those beyond the IQR fences.
 
@@ -140,12 +173,10 @@ def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSet
     lo, hi = settings.rate_range
     rate = F.when(F.col("daily_smu").between(lo, hi), F.col("daily_smu"))
     base = deltas.select("ingest_seq", "dbs_serial", "reading_ts", "smu", rate.alias("daily_smu"))
-    q = base.where(F.col("daily_smu").isNotNull()).groupBy("dbs_serial").agg(
-        F.percentile(F.col("daily_smu"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
-    ).select("dbs_serial", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
+    q = quartiles(base.where(F.col("daily_smu").isNotNull()).select("dbs_serial", "daily_smu"), "dbs_serial", "daily_smu", (lo, hi))
     joined = base.join(q, "dbs_serial", "left")
-    iqr = F.col("_q3") - F.col("_q1")
-    outside = (F.col("daily_smu") > F.col("_q3") + F.lit(fence) * iqr) | (F.col("daily_smu") < F.col("_q1") - F.lit(fence) * iqr)
+    iqr = F.col("q3") - F.col("q1")
+    outside = (F.col("daily_smu") > F.col("q3") + F.lit(fence) * iqr) | (F.col("daily_smu") < F.col("q1") - F.lit(fence) * iqr)
     return joined.select(
         "ingest_seq", "dbs_serial", "reading_ts", "smu",
         F.when(F.coalesce(outside, F.lit(False)), F.lit(None).cast("double")).otherwise(F.col("daily_smu")).alias("daily_smu"),

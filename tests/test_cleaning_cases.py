@@ -74,3 +74,22 @@ def test_whole_day_deltas_negative_gap_by_meter(spark):
     out = cleaning.clean_readings_by_meter(df).orderBy("smu").collect()
     assert [(r.smu, r.days_diff) for r in out] == [(130, 7)]
     assert math.isclose(out[0].daily_smu, 20 / 7)
+
+
+def test_quartiles_of_any_spread(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(8)
+    groups = {"one": [3.5], "two": [1.0, 24.0], "same": [7.25] * 900, "ends": [0.0] * 5 + [24.0] * 6,
+              "near": [8.0 + rng.random() / 1e6 for _ in range(501)], "wide": [rng.uniform(0, 24) for _ in range(998)],
+              "mixed": [rng.choice([0.0, 8.0, 8.0, rng.uniform(0, 24)]) for _ in range(700)]}
+    values = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double").repartition(3)
+    for ranges in (1, 7, 4096):
+        found = {r.k: (r.q1, r.q3) for r in cleaning.quartiles(values, "k", "v", (0.0, 24.0), ranges).collect()}
+        assert found.keys() == groups.keys()
+        for k, vs in groups.items():
+            assert np.allclose(found[k], np.percentile(vs, [25, 75]), rtol=1e-12)
+    plan = cleaning.mask_iqr_outliers(_rates(spark, [1.0]))._jdf.queryExecution().executedPlan().toString()
+    assert "percentile" not in plan
