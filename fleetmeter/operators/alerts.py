@@ -79,7 +79,7 @@ def earlier_arrival_in_group(pdf: pd.DataFrame) -> pd.DataFrame:
     }).astype({"in_ts_us": "Int64"})
 
 
-def rollback_alerts(batch: DataFrame, earlier: DataFrame | None, bucket_seconds: int = 3600) -> DataFrame:
+def rollback_alerts(batch: DataFrame, earlier: DataFrame | None, bucket_seconds: int | None = None) -> DataFrame:
     """Alerts for the rows of ``batch`` given the rows that arrived before it (``earlier``)."""
     # ship the group function itself, so executors need not have this package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions import floor_days
 from fleetmeter.operators.dedupe import first_per_group, _priority_rank
-from fleetmeter.operators.series import BUCKET, bucket_of, previous_in_series
+from fleetmeter.operators.series import BUCKET, previous_in_series, with_slices
 from fleetmeter.schema import READING_COLUMNS
 from fleetmeter.settings import DEFAULT_SETTINGS, UsageSettings
 
@@ -81,7 +81,7 @@ def newest_per_meter_value(df: DataFrame, tie_break: list[Column] | None = None)
 
 def _whole_day_deltas(ingested: DataFrame, settings: UsageSettings, with_seen: bool) -> DataFrame:
     newest = newest_per_meter_value(plausible(ingested, settings))
-    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", settings.bucket_seconds)).repartition("dbs_serial", BUCKET)
+    newest = with_slices(newest, "dbs_serial", settings.bucket_seconds).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), _priority_rank(F.col("source"), settings.source_priority), F.col("ingest_seq"),
     ], [F.min("_min_ts").alias("_seen")]).select(*READING_COLUMNS, BUCKET, "_seen")
@@ -183,7 +183,7 @@ def mask_iqr_outliers(deltas: DataFrame, fence: float = 0.95, settings: UsageSet
     )
 
 
-def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_seconds: int = 3600) -> DataFrame:
+def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_seconds: int | None = None) -> DataFrame:
     """Fill null daily rates linearly by row position, forward only, at most ``limit`` in a row.
 
     Positions count rows in (reading_ts, ingest_seq) order per serial. The
@@ -192,7 +192,7 @@ def interpolate_rate(masked: DataFrame, limit: int = 10, bucket_seconds: int = 3
     per-bucket table of row counts and edge values.
     """
     key = "dbs_serial"
-    df = masked.withColumn(BUCKET, bucket_of("reading_ts", bucket_seconds))
+    df = with_slices(masked, key, bucket_seconds)
     part = [key, BUCKET]
     w = Window.partitionBy(*part).orderBy("reading_ts", "ingest_seq")
     w_rev = Window.partitionBy(*part).orderBy(F.desc("reading_ts"), F.desc("ingest_seq"))

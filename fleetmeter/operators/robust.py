@@ -23,7 +23,7 @@ NEIGHBOURS = 5  # on each side
 CHUNK = 5000
 
 
-def _in_chunks(readings: DataFrame, overlap: int, chunk: int, bucket_seconds: int) -> DataFrame:
+def _in_chunks(readings: DataFrame, overlap: int, chunk: int, bucket_seconds: int | None) -> DataFrame:
     """Number each machine's readings (``pos``) and deal them into overlapping chunks; ``home`` marks a row's own one."""
     df = with_bucket(readings, "reading_ts", bucket_seconds)
     part = ["serial", BUCKET]
@@ -38,7 +38,7 @@ def _in_chunks(readings: DataFrame, overlap: int, chunk: int, bucket_seconds: in
 
 
 def judged_readings(readings: DataFrame, cap_hours_per_day: float = 24.0, slack_hours: float = 1.0,
-                    neighbours: int = NEIGHBOURS, chunk: int = CHUNK, bucket_seconds: int = 3600) -> DataFrame:
+                    neighbours: int = NEIGHBOURS, chunk: int = CHUNK, bucket_seconds: int | None = None) -> DataFrame:
     """``readings`` (serial, reading_ts, smu, source, ingest_seq, none null but source) with ``trusted``."""
     df = _in_chunks(readings, 2 * neighbours, chunk, bucket_seconds)
     df = df.withColumn("day", fractional_days(F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("reading_ts")))

@@ -3,8 +3,8 @@
 A machine's readings form a time series, and most usage rules compare a
 reading with the one before it. A plain ``Window.partitionBy(machine)`` would
 put all rows of a machine in one task, and one telematics unit can send a
-large share of all rows. Instead each series is cut into time buckets
-(``bucket_seconds`` wide, an hour by default): the predecessor inside a bucket comes from a window
+large share of all rows. So the series of busy machines are cut into time buckets, as
+many as their row counts ask for; other machines have one. The predecessor inside a bucket comes from a window
 over (machine, bucket), and the first row of each bucket takes the last row of
 the machine's previous non-empty bucket from a small per-bucket table. Work per
 task is then bounded by one bucket of one machine, not by the machine.
@@ -22,17 +22,37 @@ from pyspark.sql import functions as F
 from fleetmeter.functions import fractional_days
 
 BUCKET = "_bucket"
+LEAST_ROWS, SHARE = 1000, 10_000
+HOUR = 3600
 
 
-def bucket_of(ts: Column | str, bucket_seconds: int) -> Column:
+def bucket_of(ts: Column | str, bucket_seconds: int | Column) -> Column:
     """Index of the ``bucket_seconds``-wide time slice holding ``ts`` (increasing with time)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    return F.floor(seconds / F.lit(bucket_seconds)).cast("long")
+    return F.floor(seconds / (bucket_seconds if isinstance(bucket_seconds, Column) else F.lit(bucket_seconds))).cast("long")
 
 
-def with_bucket(df: DataFrame, ts: str = "reading_ts", bucket_seconds: int = 3600) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(ts, bucket_seconds))
+def with_bucket(df: DataFrame, ts: str = "reading_ts", bucket_seconds: int | None = None) -> DataFrame:
+    """Add the bucket column: slices of ``bucket_seconds``, an hour by default."""
+    return df.withColumn(BUCKET, bucket_of(ts, bucket_seconds or HOUR))
+
+
+def with_slices(df: DataFrame, key: str, bucket_seconds: int | None = None, arrival: str = "ingest_seq") -> DataFrame:
+    """Add the bucket column: slices of ``bucket_seconds``, or as wide as each machine's row count allows.
+
+    A slice is meant to hold a ten-thousandth of all rows (1,000 at least), so at most 10,000
+    machines have more than one, and their widths are broadcast. Counting arrivals, not
+    rows, lets this branch share the scan and the shuffle below with the main one.
+    """
+    if bucket_seconds:
+        return with_bucket(df, "reading_ts", bucket_seconds)
+    counts = df.groupBy(key).agg(F.count(arrival).alias("_n"), F.min("reading_ts").alias("_from"), F.max("reading_ts").alias("_to"))
+    enough = F.greatest(F.lit(LEAST_ROWS), F.ceil(counts.agg(F.sum("_n")).scalar() / SHARE))
+    busy = counts.withColumn("_enough", enough).where(F.col("_n") > F.col("_enough"))
+    width = F.ceil((F.timestamp_diff("SECOND", F.col("_from"), F.col("_to")) + 1) / F.ceil(F.col("_n") / F.col("_enough")))
+    sliced = df.join(F.broadcast(busy.select(key, width.alias("_width"))), key, "left")
+    return sliced.withColumn(BUCKET, F.coalesce(bucket_of("reading_ts", F.col("_width")), F.lit(0))).select(*df.columns, BUCKET)
 
 
 def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
@@ -74,7 +94,7 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: l
 
 
 def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
-                      bucket_seconds: int = 3600) -> DataFrame:
+                      bucket_seconds: int | None = None) -> DataFrame:
     """One reading per (key, reading_ts), after dropping re-sent readings.
 
     First the earliest arrival per (key, reading_ts, smu) is kept; then per
@@ -83,7 +103,7 @@ def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "
     counts the rows merged. Rows with a null key are ignored. The result
     carries the bucket column and is hash-partitioned by (key, bucket).
     """
-    df = with_bucket(ingested.where(F.col(key).isNotNull()), "reading_ts", bucket_seconds)
+    df = with_slices(ingested.where(F.col(key).isNotNull()), key, bucket_seconds)
     df = df.repartition(key, BUCKET)
     first = df.groupBy(key, BUCKET, "reading_ts", "smu").agg(
         F.min(F.struct("ingest_seq", partner, "source")).alias("_f")
@@ -186,14 +206,14 @@ def flag_rollbacks(collapsed: DataFrame, key: str = "serial") -> DataFrame:
 
 
 def reading_series(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
-                   bucket_seconds: int = 3600, cap_hours_per_day: float = 24.0) -> DataFrame:
+                   bucket_seconds: int | None = None, cap_hours_per_day: float = 24.0) -> DataFrame:
     """Collapsed, flagged series with interval credits: the basis of the usage jobs."""
     collapsed = collapse_instants(ingested, key, partner, bucket_seconds)
     return flag_and_credit(collapsed, key, cap_hours_per_day)
 
 
 def asof_latest(probes: DataFrame, candidates: DataFrame, key: str, ts: str, value: str,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int | None = None) -> DataFrame:
     """For each probe row, the candidate of the same key with the newest ts <= the probe's ts.
 
     Ties at that ts go to the largest value, which may be of any type that can

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.operators import cleaning, dedupe, reports
 from fleetmeter.plans.common import ingested, output_root, settings_for
 from fleetmeter.sources.sinks import read_current, replace_table
+from fleetmeter.sources.work import stored
 
 
 def whole_day_deltas(spark: SparkSession, base: str) -> DataFrame:
@@ -38,13 +39,13 @@ def highest_per_timestamp(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mask_iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.mask_iqr_outliers(cleaning.whole_day_deltas(ingested(spark, base), settings_for()))
+    """Deltas with implausible rates blanked; they are stored first, as quartiles and result both need them."""
+    return cleaning.mask_iqr_outliers(stored(whole_day_deltas(spark, base), "deltas"))
 
 
 def interpolate_rate(spark: SparkSession, base: str) -> DataFrame:
-    s = settings_for()
-    masked = cleaning.mask_iqr_outliers(cleaning.whole_day_deltas(ingested(spark, base), s))
-    return cleaning.interpolate_rate(masked, bucket_seconds=s.bucket_seconds)
+    masked = stored(mask_iqr_outliers(spark, base), "masked-rates")
+    return cleaning.interpolate_rate(masked, bucket_seconds=settings_for().bucket_seconds)
 
 
 def clean_readings_by_meter(spark: SparkSession, base: str) -> DataFrame:
@@ -65,5 +66,5 @@ def weighted_usage_nullable(spark: SparkSession, base: str, out: str | None = No
 
 
 def ratio_report(spark: SparkSession, base: str) -> DataFrame:
-    clean = cleaning.clean_readings_by_meter(ingested(spark, base), settings_for())
+    clean = stored(clean_readings_by_meter(spark, base), "cleaned-by-meter")  # for the anchor and the report
     return reports.ratio_report(clean, settings_for())

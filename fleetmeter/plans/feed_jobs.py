@@ -13,7 +13,7 @@ from fleetmeter.operators.dedupe import first_per_group
 from fleetmeter.operators.fingerprint import add_digest
 from fleetmeter.operators.ingest import ingest_readings
 from fleetmeter.operators.reports import one_row_per_dbs_serial, ratio_report
-from fleetmeter.operators.series import BUCKET, bucket_of, reading_series
+from fleetmeter.operators.series import BUCKET, reading_series, with_slices
 from fleetmeter.plans.common import output_root, settings_for, table
 from fleetmeter.schema import READING_COLUMNS, USAGE_SUMMARY
 from fleetmeter.sources import feeds as fd
@@ -128,7 +128,7 @@ def clean_readings_daily(spark: SparkSession, base: str, as_of: datetime | None
         df = df.unionByName(p)
     df = df.where(F.col("smu").between(lo, hi) & F.col("dbs_serial").isNotNull())
     newest = newest_per_meter_value(df, tie_break=[F.col("_rank")])
-    newest = newest.withColumn(BUCKET, bucket_of("reading_ts", s.bucket_seconds)).repartition("dbs_serial", BUCKET)
+    newest = with_slices(newest, "dbs_serial", s.bucket_seconds).repartition("dbs_serial", BUCKET)
     best = first_per_group(newest, ["dbs_serial", BUCKET, "reading_ts"], [
         -F.col("smu"), F.col("_rank"), F.col("ingest_seq"),
     ], [F.min("_min_ts").alias("_seen")]).select("feed", *READING_COLUMNS, BUCKET, "_seen")

@@ -37,10 +37,9 @@ class UsageSettings:
     rate_range: plausible daily-rate range used by the cleaning jobs.
     source_priority: tie-break order of sources for equal readings.
     bucket_seconds: time grain that splits each machine's series into
-        independently processed slices, so one machine with a huge share of
-        the rows is spread over many tasks. An hour keeps a slice of even a
-        machine sending a third of all rows to a small fraction of the data,
-        while a machine reporting daily has about one row per slice.
+        independently processed slices. None, the default, takes the grain from
+        each machine's row count: a machine sending a third of all rows is
+        spread over thousands of tasks, and most machines are one slice.
     drop_unscored: drop machines whose weighted score is missing.
     """
 
@@ -52,7 +51,7 @@ class UsageSettings:
     smu_range: tuple[float, float] = (1.0, 200000.0)
     rate_range: tuple[float, float] = (0.0, 24.0)
     source_priority: tuple[str, ...] = SOURCE_PRIORITY
-    bucket_seconds: int = 3600
+    bucket_seconds: int | None = None
     drop_unscored: bool = True
 
     def with_as_of(self, as_of: datetime | str) -> "UsageSettings":

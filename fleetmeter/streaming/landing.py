@@ -150,7 +150,7 @@ def refresh_handler(landed_root: str, table_root: str,
 
 # ------------------------------------------------------------------ alerts
 
-def alert_handler(landed_root: str, alerts_root: str, bucket_seconds: int = 3600) -> Callable[[DataFrame, int], None]:
+def alert_handler(landed_root: str, alerts_root: str, bucket_seconds: int | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler writing rollback alerts for the batch, then landing it.
 
     Alerts go to the batch's own partition of the alert table; a replayed

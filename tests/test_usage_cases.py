@@ -82,9 +82,10 @@ def test_series_split_over_many_buckets_gives_same_result(spark):
         assert (math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) else a == b), c
 
 
-def test_flags_and_credits_do_not_depend_on_slice_width(spark):
+def test_flags_and_credits_do_not_depend_on_slice_width(spark, monkeypatch):
     import random
 
+    from fleetmeter.operators import series
     from fleetmeter.operators.series import collapse_instants, flag_and_credit
 
     rng = random.Random(5)
@@ -98,8 +99,26 @@ def test_flags_and_credits_do_not_depend_on_slice_width(spark):
     for width in (600, 3600, 86400, 400 * 86400):
         out = flag_and_credit(collapse_instants(df, bucket_seconds=width)).drop("_bucket")
         results.append(sorted(tuple(r) for r in out.collect()))
+    for least in (7, 100, 1000):  # widths from row counts
+        monkeypatch.setattr(series, "LEAST_ROWS", least)
+        out = flag_and_credit(collapse_instants(df))
+        assert out.select("_bucket").distinct().count() >= 300 / least
+        results.append(sorted(tuple(r) for r in out.drop("_bucket").collect()))
     for other in results[1:]:
         assert len(other) == len(results[0])
         for a, b in zip(results[0], other):
             assert all((x == y) or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12))
                        for x, y in zip(a, b))
+
+
+def test_only_busy_machines_are_sliced(spark):
+    from fleetmeter.operators.series import with_slices
+    from fleetmeter.plans.usage_jobs import ingest_readings as ingest
+    from support import data_dir
+
+    df = ingest(spark, data_dir("sf0.1")).where("serial is not null")
+    adaptive, hourly = (with_slices(df, "serial", width).groupBy("serial", "_bucket").count() for width in (None, 3600))
+    slices = {r.serial: r["count"] for r in adaptive.groupBy("serial").count().where("count > 1").collect()}
+    assert len(slices) < 10 and max(slices, key=slices.get) == "7HX40417" and slices["7HX40417"] >= 5
+    assert adaptive.count() * 5 < hourly.count()
+    assert adaptive.agg({"count": "max"}).first()[0] < 2500
