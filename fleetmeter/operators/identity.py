@@ -37,22 +37,22 @@ def identity_groups(ingested: DataFrame) -> DataFrame:
     return groups.where("_serial").join(sizes, "group_id").select("serial", "group_id", "serials", "dbs_serials")
 
 
-# Serial spellings: three letters and five digits, or four letters and six digits.
-SERIAL_PATTERN = r"^([A-Z]{3}[0-9]{5}|[A-Z]{4}[0-9]{6}|[0-9][A-Z]{2}[0-9]{5})$"
-# Prefixes that feeds put in front of a serial: a dealer-system zero, loose-sample
-# marks, and junk punctuation.
-VARIANT_PREFIXES = r"^(LOS|0+|[./]+)"
+# Serial spellings: three letters and five digits, four letters and six digits, or a digit, two letters and five digits.
+SERIAL = "[A-Z]{3}[0-9]{5}|[A-Z]{4}[0-9]{6}|[0-9][A-Z]{2}[0-9]{5}"
+# What feeds put in front of a serial, in any order and number: a dealer-system zero, a loose-sample
+# mark, junk punctuation.
+VARIANT_PREFIXES = "LOS|0|[./]"
 
 
 def canonical_serial(c: str) -> F.Column:
     """Canonical spelling of a serial: stripped, upper case, known prefixes removed.
 
-    A prefix is removed only when what remains is a well-formed serial, so a
-    serial that itself starts with a digit keeps it.
+    Prefixes are removed one by one, only until what remains is a well-formed serial, so a
+    serial that itself begins like a prefix keeps it. Others stay as they are.
     """
-    t = F.upper(strip_ws(c))
-    stripped = F.regexp_replace(t, VARIANT_PREFIXES, "")
-    return F.when(t.rlike(SERIAL_PATTERN), t).when(stripped.rlike(SERIAL_PATTERN), stripped).otherwise(t)
+    text = F.upper(strip_ws(c))
+    found = F.regexp_extract(text, f"^(?:{VARIANT_PREFIXES})*?({SERIAL})$", 1)
+    return F.when(found != "", found).otherwise(text)
 
 
 def serial_variants(columns: dict[str, DataFrame]) -> DataFrame:

@@ -38,3 +38,20 @@ def ingest_readings(raw: DataFrame, order_cols: tuple[str, ...] = ("ingest_seq",
     )
     extra = [c for c in order_cols if c not in READING_COLUMNS]
     return out.select(*extra, *READING_COLUMNS)
+
+
+def count_stages(raw: DataFrame) -> DataFrame:
+    """Rows read, ingested and left after deduplication, and machines among them, in one pass.
+
+    Each grouping carries the row counts of the ones below it: copies into ingested rows, these
+    into first arrivals per machine, instant and meter value, and those into machines.
+    """
+    cleaned = raw.withColumn("smu", finite_or_null("smu"))
+    ingested = cleaned.groupBy(*READING_VALUE_COLUMNS).agg(F.count("*").alias("read"))
+    deduplicated = ingested.groupBy(strip_ws("serial").alias("serial"), "reading_ts", "smu").agg(
+        F.sum("read").alias("read"), F.count("*").alias("ingested"))
+    machines = deduplicated.groupBy("serial").agg(F.sum("read").alias("read"), F.sum("ingested").alias("ingested"), F.count("*").alias("deduplicated"))
+    stages = ("read", "ingested", "deduplicated", "assets_analysed")
+    total = machines.withColumn("assets_analysed", F.col("serial").isNotNull().cast("bigint")).agg(
+        *[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in stages])
+    return total.select(F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in stages])))

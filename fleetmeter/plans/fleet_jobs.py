@@ -46,6 +46,11 @@ def usage_restatements(spark: SparkSession, base: str, as_of: datetime | None =
         table(spark, base, "meter_readings"), settings_for(as_of).as_of)
 
 
+def load_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Machines and months whose readings differ between two loads of the reading table."""
+    return comparison.load_differences(earlier, later)
+
+
 def source_reliability(spark: SparkSession, base: str) -> DataFrame:
     """How often each source's readings contradict the machine's others."""
     return robust.source_reliability(ingested(spark, base))
@@ -55,10 +60,10 @@ def import_text_readings(export: DataFrame, quarantine: str | None = None, stric
     """Readings from an export that has ``reading_ts`` as text, ingested like staged ones.
 
     Rows without a valid date are written, with their text, to the table ``quarantine``
-    (by default one in the shared work folder). With ``strict`` such a row fails the job.
+    (by default one in the shared work folder, for this export's files). With ``strict`` such a row fails the job.
     """
     if strict:
         return ingest_readings(parse_timestamps(export, "reading_ts"))
-    root = output_root(export.sparkSession, "import_text_readings", quarantine)
+    root = output_root(export.sparkSession, "import_text_readings", quarantine, "\n".join(sorted(export.inputFiles())))
     replace_table(export.where(wall_clock("reading_ts").isNull()), root)
     return ingest_readings(parse_timestamps(export, "reading_ts", strict=False))

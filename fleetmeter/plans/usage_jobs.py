@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions import days_before, one_year_before, ts_lit
 from fleetmeter.operators import history, robust, usage
 from fleetmeter.operators.dedupe import dedupe_readings
+from fleetmeter.operators.ingest import count_stages
 from fleetmeter.operators.ingest import ingest_readings as ingest
 from fleetmeter.operators.series import collapse_instants, reading_series
 from fleetmeter.operators.usage import ANNUAL_DAYS, avg_col, newest_non_null, weighted_score, window_total
@@ -17,7 +18,7 @@ from fleetmeter.operators.weights import fit_weights
 from fleetmeter.plans.common import ingested, output_root, settings_for, table
 from fleetmeter.schema import USAGE_SUMMARY
 from fleetmeter.sources.database import Database, replace_tables
-from fleetmeter.sources.sinks import current_version, new_version, publish, read_current, replace_table
+from fleetmeter.sources.sinks import last_commit, new_version, publish, read_current, read_partitions, replace_partitions
 from fleetmeter.sources.work import stored
 
 
@@ -182,30 +183,16 @@ def usage_backfill(spark: SparkSession, base: str, anchors: list[datetime] | Non
     out_df = out_df.withColumn("weighted_avg_usage", weighted_score(s0.weights)).where(
         F.col("weighted_avg_usage").isNotNull())
     root = output_root(spark, "usage_backfill", out, base)
-    wanted = F.col("as_of").isin([ts_lit(a) for a in anchors])
-    table_rows = out_df.select("as_of", *USAGE_SUMMARY.fieldNames())
-    if current_version(spark, root) is not None:  # other dates stay; a date that has no rows any more is cleared
-        table_rows = read_current(spark, root).where(~wanted).unionByName(table_rows)
-    replace_table(table_rows, root)
-    return read_current(spark, root).where(wanted)
+    rows = out_df.select("as_of", *USAGE_SUMMARY.fieldNames())
+    replace_partitions(rows, root, "as_of", anchors)
+    return read_partitions(spark, root, rows.schema, anchors)
 
 
 def run_audit(spark: SparkSession, base: str, as_of: datetime | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Row counts at each stage of the production run; ``summary`` is its result, if it is there already."""
-    raw = table(spark, base, "meter_readings")
-    ing = ingested(spark, base)
     summary = usage_summary(spark, base, as_of) if summary is None else summary
-    counts = [
-        raw.agg(F.lit("read").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        ing.agg(F.lit("ingested").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        dedupe_readings(ing).agg(F.lit("deduplicated").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        ing.agg(F.lit("assets_analysed").alias("stage"), F.count_distinct("serial").alias("rows")),
-        summary.agg(F.lit("assets_kept").alias("stage"), F.count(F.lit(1)).alias("rows")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    counted = count_stages(table(spark, base, "meter_readings"))
+    return counted.unionByName(summary.agg(F.lit("assets_kept").alias("stage"), F.count("*").alias("rows")))
 
 
 def refresh_usage_table(spark: SparkSession, base: str | Database, as_of: datetime | None = None,
@@ -214,7 +201,8 @@ def refresh_usage_table(spark: SparkSession, base: str | Database, as_of: dateti
 
     ``out`` is a folder or a database. The summary and the stage counts of the run
     (``usage_summary`` and ``run_audit``) become current together, when both are complete.
-    Any failure raises and leaves the previous version of both current.
+    Any failure raises and leaves the previous version of both current. So does a run that has
+    replaced the folder's table since this one began.
     """
     summary = usage_summary(spark, base, as_of).select(*USAGE_SUMMARY.fieldNames())
     if isinstance(out, Database):
@@ -222,11 +210,11 @@ def refresh_usage_table(spark: SparkSession, base: str | Database, as_of: dateti
         replace_tables(out, {"usage_summary": summary, "run_audit": run_audit(spark, base, as_of, summary)})
         return out.read(spark, "usage_summary")
     root = output_root(spark, "refresh_usage_table", out, base)
-    version = new_version(root)
+    version, before = new_version(root), last_commit(spark, root)
     summary.write.parquet(f"{version}/usage_summary")
     written = spark.read.parquet(f"{version}/usage_summary")
     run_audit(spark, base, as_of, written).coalesce(1).write.parquet(f"{version}/run_audit")
-    publish(spark, root, version)
+    publish(spark, root, version, after=before)
     return read_current(spark, root, "usage_summary")
 
 
