@@ -31,15 +31,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")  # siteFooter is two words
 
 # What containers say of the blocks within them: below zero boilerplate, above it content.
 _TAG_SAYS = {"nav": -60, "footer": -60, "aside": -60, "menu": -60, "form": -60, "dialog": -60, "header": -40, "article": 50, "main": 30}
+_COMMENTS = "comment comments discussion disqus replies reply respond kommentar kommentare commentaires comentarios".split()
 _NAME_SAYS = {
-    **dict.fromkeys("ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-                    "cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager "
-                    "popup promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
-                    "subscribe toolbar widget".split(), -60),
+    **dict.fromkeys("ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie "
+                    "cookies disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager "
+                    "popup promo promoted promotion related share sharing sidebar signup social sponsor sponsored "
+                    "subscribe toolbar widget fusszeile seitenleiste werbung anzeige publicite publicidad".split(), -60),
+    **dict.fromkeys(_COMMENTS, -60),
     **dict.fromkeys("article content entry main post story".split(), 15),
 }
 # Names that begin or end so tell what a container has, or its state or topic, not what it is: has-sidebar, comments-open, tag-social.
@@ -47,6 +49,11 @@ _HAS = frozenset("has have with without no not is hide show category tag".split(
 _STATE = frozenset("open closed enabled disabled visible hidden".split())
 # Elements around all of the page's content, whatever their names say.
 _WHOLE = frozenset(("html", "body", "main"))
+# What the owner of a site puts under each page.
+_LEGAL = re.compile(r"\W*(?:©|\(c\)|copyright\b)|.*\b(?:all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)", re.I)
+
+
+RUNNING = 80  # characters from which a block is running text
 
 
 @dataclass
@@ -56,20 +63,33 @@ class Block:
     says: int  # above zero: content
 
 
+def _name_says(name: str) -> list[int]:
+    """What the words of one class or id say.
+
+    Of boilerplate, only the first and the last word tell, as in share-buttons or siteFooter; page builders
+    put the others, and their own kind of widget, around any text: elementor-widget-container.
+    """
+    words = [w.lower() for w in _WORD.findall(name)]
+    if not words or words[0] in _HAS or len(words) > 1 and words[-1] in _STATE:
+        return []
+    ends = {words[0], words[-1]} - ({"widget"} if words[0] != "widget" else set())
+    return [_NAME_SAYS[w] for w in words if w in _NAME_SAYS and (w in ends or _NAME_SAYS[w] > 0)]
+
+
 def _container_says(tag: str, attributes: str, in_article: bool) -> int:
     own = _TAG_SAYS.get(tag, 0)
     if tag == "header" and in_article:
         own = 0
-    named = []
-    for name in " ".join(_NAMES.findall(attributes)).lower().split() if attributes else ():
-        words = _WORD.findall(name)
-        if words and words[0] not in _HAS and (len(words) == 1 or words[-1] not in _STATE):
-            named += [_NAME_SAYS[w] for w in words if w in _NAME_SAYS]
+    named = [says for name in " ".join(_NAMES.findall(attributes)).replace('"', " ").replace("'", " ").split() for says in _name_says(name)] if attributes else []
     if min(named, default=0) < 0 and tag not in _WHOLE:
         return min([own, *named])
     return own + max(0, max(named, default=0))
 
 
+def _comments(attributes: str) -> bool:
+    return any(w.lower() in _COMMENTS for name in _NAMES.findall(attributes) for w in _WORD.findall(name))
+
+
 def _judge(text: str, linked: int, outer: int, heading: bool) -> int:
     """Content or boilerplate, by the block alone and what its containers say."""
     length = len(text)
@@ -77,6 +97,7 @@ def _judge(text: str, linked: int, outer: int, heading: bool) -> int:
     own += 4 if text[-1] in ".!?…:;\"'”»" else 0
     own += 6 if heading else 0
     own -= 20 * linked // length
+    own -= 60 if outer < _TAG_SAYS["article"] and length < 300 and _LEGAL.match(text) else 0
     return outer + own
 
 
@@ -89,13 +110,14 @@ def read_blocks(page: str) -> list[Block]:
 def _read(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[int]]:
     """The blocks, if the containers numbered in ``wrappers`` say nothing, and the containers that should be such.
 
-    A form, or another container named like boilerplate with an article in it, only wraps
-    the page if it holds most of the text and no article stands outside of such containers.
+    A form, or another container named like boilerplate, only wraps the page if it holds most of the text, and
+    has an article in it or most of the running text, and no article stands outside of such containers. Comments never do.
     """
     blocks: list[Block] = []
     # Name, number, what it says, inside an article, innermost container that may be a wrapper.
     stack: list[tuple[str, int, int, bool, int]] = [("", 0, 0, False, 0)]
-    around, held, with_article = {0: 0}, {0: 0}, set()  # by possible wrapper: the next one outside, length of text
+    around, held, prose, with_article = {0: 0}, {0: 0}, {0: 0}, set()  # by possible wrapper: the next one outside, length of text
+    comments: set[int] = set()
     free_article = False
     parts: list[str] = []
     numbers = linked = at = 0
@@ -107,6 +129,7 @@ def _read(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[i
         if text:
             name, number, says, _, wrapper = stack[-1]
             held[wrapper] += len(text)
+            prose[wrapper] += len(text) if len(text) >= RUNNING and 3 * linked < len(text) else 0
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
             own = stack[-2][1] if heading or name in ("p", "li") else number
             blocks.append(Block(text, own, _judge(text, min(linked, len(text)), says, heading)))
@@ -147,7 +170,9 @@ def _read(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[i
             _, _, outer, in_article, wrapper = stack[-1]
             own = 0 if numbers in wrappers else _container_says(name, m[3], in_article)
             if own < 0 and (name == "form" or name not in _TAG_SAYS):
-                around[numbers], held[numbers], wrapper = wrapper, 0, numbers
+                around[numbers], held[numbers], prose[numbers], wrapper = wrapper, 0, 0, numbers
+                if _comments(m[3]):
+                    comments.add(numbers)
                 if name == "form":
                     with_article.add(numbers)
             elif own > 0 and name in ("article", "main"):
@@ -160,11 +185,13 @@ def _read(page: str, wrappers: frozenset[int]) -> tuple[list[Block], frozenset[i
     flush()
     for inner in sorted(around, reverse=True)[:-1]:
         held[around[inner]] += held[inner]
+        prose[around[inner]] += prose[inner]
         if inner in with_article:
             with_article.add(around[inner])
     if free_article:
         return blocks, frozenset()
-    return blocks, frozenset(n for n in around if n and n in with_article and 2 * held[n] > held[0])
+    return blocks, frozenset(n for n in around if n and 2 * held[n] > held[0] and (
+        n in with_article or n not in comments and 4 * prose[n] > 3 * prose[0]))
 
 
 ADJACENT, TOGETHER = 4, 3

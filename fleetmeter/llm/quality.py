@@ -204,7 +204,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def without_poor_documents(docs: DataFrame, model: Model, least: float) -> DataFrame:
-    """Documents that score ``least`` or more, as they are, in all their columns."""
+    """Documents that score ``least`` or more, as they are, in all their columns; null text is judged as empty."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(model.score(text_features(texts(batch))) >= least))

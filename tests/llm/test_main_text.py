@@ -39,6 +39,12 @@ MENU = "<nav><a href=1>Home</a></nav>"
     f"<body><form id='form1'>{MENU}<div><p>{STORY}</p></div><footer>All rights reserved.</footer></form></body>",
     f"<body><div class='sidebar-layout'><form>{MENU}<main><p>{STORY}</p></main></form></div></body>",
     f"<body><div><p>{STORY}</p></div><div class='related'><article><p>Another story that you may like.</p></article></div></body>",
+    f"<body><h1>{STORY}</h1>{MENU}" + "</body>",
+    f"<body>{MENU}<div class='elementor-element elementor-widget'><div class='elementor-widget-container'><p>{STORY}</p></div></div></body>",
+    f"<body>{MENU}<div class='story-social-policy'><p>{STORY}</p></div><div id='siteFooter'><p>{'We have told stories since the year 1990, all over the world. ' * 3}</p></div></body>",
+    f"<body>{MENU}<div class='social-story'><p>{STORY}</p></div><p>© 2020 My site, the best one there is.</p></body>",
+    f"<body>{MENU}<div><p>{STORY}</p></div><div id='discussion'><p>{'I liked this very much, thank you. ' * 20}</p></div></body>",
+    f"<body>{MENU}<div><p>{STORY}</p></div><div class='kommentare'><p>{'Das hat mir sehr gefallen, danke. ' * 20}</p></div><div>Alle Rechte vorbehalten.</div></body>",
     f"<body><article><p>{STORY}</p></article><div class='comments'><article><p>{'I liked this very much, thank you. ' * 20}</p></article></div></body>",
 ])
 def test_wrappers_named_like_boilerplate_keep_their_article(page):
