@@ -6,7 +6,9 @@ numpy views of their text without copying, cut into slices that fit a CPU cache.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,22 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 20
 
 
+def without_collector(fn: Callable) -> Callable:
+    """Pause Python's search for reference cycles while ``fn`` makes many small lists and none of them."""
+
+    @wraps(fn)
+    def run(*args):
+        on = gc.isenabled()
+        gc.disable()
+        try:
+            return fn(*args)
+        finally:
+            if on:
+                gc.enable()
+
+    return run
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema,
                 rows: int | None = None) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``; ``schema`` is what it returns.

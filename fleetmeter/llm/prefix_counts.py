@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetmeter.llm.batches import map_batches, text_slices, texts
+from fleetmeter.llm.batches import map_batches, text_slices, texts, without_collector
 from fleetmeter.llm.bpe import NEVER, MergeRules, merge_rules
 from fleetmeter.llm.prefix_tables import LONGEST, PrefixTables, prefix_tables
 
@@ -186,15 +186,15 @@ class PrefixCounter:
                 out[short[i]] = pack([0, *count[piece == i].tolist()])
         return [out[i] for i in range(len(raw))]
 
+    @without_collector
     def steps(self, texts: list[str]) -> list[bytes]:
         """Steps of the token counts of all prefixes of each text."""
         words = [[] if any(s in t for s in self.rules.special) else WORDS.findall(t) for t in texts]
         distinct = set().union(*words)
         new = distinct - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) + len(new) > REMEMBERED:  # go on with the words of these texts
+            self.known = {w: self.known[w] for w in distinct - new}
             self.pieces.clear()
-            new = distinct
         self._learn(list(new))
         known = self.known
         return [b"".join([known[w] for w in ws]) if ws else pack(self.prefixes(t)) for t, ws in zip(texts, words)]

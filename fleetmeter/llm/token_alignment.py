@@ -67,6 +67,12 @@ def spans(lengths: np.ndarray) -> Matrix:
     return Matrix(bounds, np.arange(bounds[-1]), int(bounds[-1]))
 
 
+def covers(lengths: np.ndarray) -> Matrix:
+    """The transpose of ``spans``: a row for each column there, with the one row that covers it."""
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    return Matrix(np.arange(len(rows) + 1), rows, len(lengths))
+
+
 @dataclass(frozen=True)
 class Alignment:
     """Tokens of two tokenizers over the same bytes: ids, lengths in bytes, and each token's group."""
@@ -80,7 +86,7 @@ class Alignment:
 
     def overlaps(self) -> Matrix:
         """Tokens of a by tokens of b: how many bytes they share."""
-        return spans(self.a_lengths).times(spans(self.b_lengths).transpose())
+        return spans(self.a_lengths).times(covers(self.b_lengths))
 
     def same_group(self) -> Matrix:
         """Tokens of a by tokens of b: an entry for each pair in the same group."""
@@ -95,8 +101,10 @@ class Alignment:
 def align(a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Alignment:
     """Align ids whose tokens have these lengths; both cover the same bytes."""
     a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    return Alignment(a, b, a_lengths, b_lengths, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends))
+    ends = np.zeros((2, int(a_ends[-1]) + 1 if len(a_ends) else 1), bool)
+    ends[0, a_ends], ends[1, b_ends] = True, True
+    common = ends[0] & ends[1]
+    return Alignment(a, b, a_lengths, b_lengths, *[np.cumsum(common[e]) - common[e] for e in (a_ends, b_ends)])
 
 
 class GroupText:

@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
+from fleetmeter.llm.batches import without_collector
 from fleetmeter.llm.bpe import merge_rules
 from fleetmeter.llm.prefix_counts import PIECES_AT_A_TIME, PLAIN, PLAIN_PIECES, WORDS
 from fleetmeter.llm.prefix_tables import LONGEST, prefix_tables
@@ -33,14 +34,14 @@ class _WordMemory:
     def _learn(self, words: list[str]) -> None:
         raise NotImplementedError
 
+    @without_collector
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. Each text begins with a space."""
         words = [self.words.findall(t) for t in texts]
         distinct = set().union(*words)
         new = distinct - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = distinct
+        if len(self.known) + len(new) > REMEMBERED:  # go on with the words of these texts
+            self.known = {w: self.known[w] for w in distinct - new}
         self._learn(list(new))
         known = self.known
         ids = [b"".join([known[w] for w in ws]) for ws in words]
@@ -64,7 +65,7 @@ class ByteTokens(_WordMemory):
     def _learn(self, words: list[str]) -> None:
         cut = {w: PLAIN_PIECES.findall(w) if PLAIN.fullmatch(w) else None for w in words}
         if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
+            self.pieces = {p: self.pieces[p] for parts in cut.values() for p in parts or () if p in self.pieces}
         short = list({p for parts in cut.values() for p in parts or () if p not in self.pieces and len(p.encode()) <= LONGEST})
         for a in range(0, len(short), PIECES_AT_A_TIME):
             some = short[a:a + PIECES_AT_A_TIME]

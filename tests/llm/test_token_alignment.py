@@ -81,6 +81,7 @@ def test_products():
     a_lengths, b_lengths = np.array([2, 1, 4, 1, 1]), np.array([1, 2, 4, 2])
     found = x.align(np.arange(5), np.arange(4), a_lengths, b_lengths)
     assert (found.a_group.tolist(), found.b_group.tolist()) == ([0, 0, 1, 2, 2], [0, 0, 1, 2])
+    assert x.covers(b_lengths).columns.tolist() == x.spans(b_lengths).transpose().columns.tolist()
     overlaps, together = found.overlaps(), found.same_group()
     assert (np.diff(overlaps.bounds).tolist(), overlaps.columns.tolist()) == ([2, 1, 1, 1, 1], [0, 1, 1, 2, 3, 3])
     assert overlaps.values.tolist() == [1, 1, 1, 4, 1, 1]
