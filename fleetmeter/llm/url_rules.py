@@ -2,7 +2,7 @@
 
 A rule such as ``example.net/en/`` fits its host, all subdomains, and every path that
 begins with the rule's. Each address is expanded into the host suffixes and path
-prefixes that a rule could name. These are joined with the rules on a short prefix of
+prefixes that a rule could name, as deep and as long as the rules themselves go. These are joined with the rules on a short prefix of
 their digests, so the join key is one integer however long the lists are; the full
 digests then confirm a match, and the longest rule that fits decides.
 """
@@ -36,19 +36,28 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, pattern, 2)
 
 
-def _suffixes(host: str) -> Column:
-    labels = F.split(F.col(host), r"\.")
+def _suffixes(host: str, depth: int) -> Column:
+    """The host's last label, its last two, and so on up to ``depth``."""
+    labels = F.split(F.substring_index(F.col(host), ".", -depth), r"\.")
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def _prefixes(path: str) -> Column:
-    """The path up to and with each of its slashes."""
-    steps = F.split(F.col(path), "/")
+def _prefixes(path: str, depth: int) -> Column:
+    """The path up to and with each of its first ``depth`` slashes."""
+    steps = F.split(F.col(path), "/", depth + 1)
     n = F.size(steps) - 1
     return F.when(n > 0, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
                                      lambda i: F.concat(F.array_join(F.slice(steps, 1, i), "/"), F.lit("/"))))
 
 
+def _reach(rules: DataFrame) -> tuple[int, int, int]:
+    """Most labels in a rule's host, most slashes in its path, and the longest rule's length."""
+    count = lambda text, part: F.max(F.length(text) - F.length(F.replace(text, F.lit(part))))
+    host = F.substring_index("rule", "/", 1)
+    labels, slashes, longest = rules.agg(count(host, "."), count(F.col("rule"), "/"), F.max(F.length("rule"))).first()
+    return (labels or 0) + 1, slashes or 1, longest or 0
+
+
 def _keys(expression: str) -> tuple[Column, Column]:
     digest = F.sha2(F.col(expression), 256)
     return digest.alias("_digest"), F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint").alias("_short")
@@ -63,9 +72,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     host, path = host_and_path("url")
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    labels, slashes, longest = _reach(rules)
     expanded = (urls.where(F.contains("path", F.lit("/")))
-                .select("page_id", F.explode(_suffixes("host")).alias("_suffix"), "path")
-                .select("page_id", "_suffix", F.explode(_prefixes("path")).alias("_prefix"))
+                .select("page_id", F.explode(_suffixes("host", labels)).alias("_suffix"), F.left("path", F.lit(longest)).alias("path"))
+                .where(F.length("_suffix") < longest)
+                .select("page_id", "_suffix", F.explode(_prefixes("path", slashes)).alias("_prefix"))
                 .select("page_id", F.concat("_suffix", "_prefix").alias("_expression"))
                 .select("page_id", *_keys("_expression")))
     host_length = F.instr("rule", "/")

@@ -34,6 +34,15 @@ def test_same_as_trying_every_rule(spark):
     assert judge_urls(pages.where("false"), rule_table(spark, RULES)).count() == 0
 
 
+def test_long_addresses_are_expanded_as_deep_as_the_rules(spark):
+    deep = "http://" + "s." * 25_000 + "example.net/en/" + "p/" * 25_000
+    urls = [deep, "http://" + "h" * 50_000 + ".net/" + "q" * 50_000, "http://" + "s." * 50_000 + "org/" + "fr/" * 9]
+    pages = spark.createDataFrame(list(enumerate(urls * 40)), "page_id bigint, url string")
+    rows = judge_urls(pages, rule_table(spark, RULES)).select("page_id", "rule").collect()
+    assert {r.page_id: r.rule for r in rows} == {i: verdict(u)[2] for i, u in enumerate(urls * 40)}
+    assert judge_urls(pages, rule_table(spark, RULES).where("false")).where("verdict = 'allow' and rule is null").count() == 120
+
+
 def test_a_rule_needs_host_and_closing_slash(spark):
     for rule in ("/en/", "net", "net/en"):
         with pytest.raises(ValueError):
