@@ -104,23 +104,21 @@ def _weigh(shingles: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.n
 
 
 class Sampler:
-    """Improved consistent weighted sampling, with the random draws of a shingle read from tables."""
+    """Improved consistent weighted sampling. All random draws come from the whole hash of a shingle."""
 
     def __init__(self, samples: int) -> None:
-        rng = np.random.default_rng(20)
-        self.r, self.log_c = rng.gamma(2, 1, 1 << 16).astype(np.float32), np.log(rng.gamma(2, 1, 1 << 16)).astype(np.float32)
-        self.beta = rng.random(1 << 16, np.float32)
         self.keys = mix(np.arange(1, samples + 1, dtype=U)) | U(1)
 
     def draw(self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For several texts, whose entries begin at ``starts``: a row of samples each."""
         out = np.empty((len(starts), len(self.keys)), np.uint32)
-        log_w, wide = np.log(weights).astype(np.float32), mix(shingles.astype(U))
+        log_w = np.log(weights).astype(np.float32)
+        seeds = [mix(shingles.astype(U) + U(n << 32)) for n in range(1, 6)]
         for k, key in enumerate(self.keys):
-            pick = (wide * key) >> U(48)
-            r, beta = self.r[pick], self.beta[pick]
+            a, b, c, d, beta = (((s * key >> U(41)).astype(np.float32) + np.float32(0.5)) * np.float32(2 ** -23) for s in seeds)
+            r, log_c = -np.log(a * b), np.log(-np.log(c * d))  # the sum of two exponential draws is gamma(2, 1)
             level = np.floor(log_w / r + beta)
-            out[:, k] = np.minimum.reduceat(self.log_c[pick] - r * (level - beta + 1), starts).view(np.uint32)
+            out[:, k] = np.minimum.reduceat(log_c - r * (level - beta + 1), starts).view(np.uint32)
         return out
 
 

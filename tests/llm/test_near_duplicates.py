@@ -69,6 +69,27 @@ def test_samples_agree_as_often_as_weights_overlap():
     assert np.mean(drawn[0] == drawn[1]) == pytest.approx(n.weighted_jaccard(order(one), order(two)), abs=0.03)
 
 
+def test_long_unrelated_texts_share_no_samples():
+    size, texts = 100_000, 20
+    shingles = np.random.default_rng(3).integers(0, 1 << 32, size * texts, np.uint32)
+    drawn = n.Sampler(64).draw(shingles, np.ones(len(shingles)), np.arange(texts) * size)
+    assert np.mean([len(np.unique(column)) for column in drawn.T]) > 0.99 * texts
+
+
+def test_pairs_just_above_the_threshold_are_found(spark, documents):
+    rng = random.Random(4)
+    texts = []
+    while len(texts) < 200:
+        base = [f"w{rng.randrange(10 ** 6)}" for _ in range(400)]
+        copy = list(base)
+        for at in rng.sample(range(400), 8):
+            copy[at] = "new"
+        if 0.82 <= similarity(shingles(" ".join(base)), shingles(" ".join(copy))) < 0.85:
+            texts += [" ".join(base), " ".join(copy)]
+    got = {r.doc_id: r.class_id for r in n.duplicate_classes(documents(texts)).collect()}
+    assert sum(got[i] == got[i + 1] == i for i in range(0, len(texts), 2)) >= 0.98 * len(texts) / 2
+
+
 def test_one_of_each_class_stays(spark, documents):
     docs = documents(["a b c d e f g", "q", "a b c d e f g", None]).withColumnRenamed("source", "class_id")
     kept = n.without_near_duplicates(docs)
