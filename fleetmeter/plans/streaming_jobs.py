@@ -19,7 +19,7 @@ from fleetmeter.plans.common import output_root, settings_for
 from fleetmeter.schema import USAGE_SUMMARY
 from fleetmeter.sources.sinks import read_current
 from fleetmeter.sources.tables import table_location
-from fleetmeter.streaming import landing
+from fleetmeter.streaming import landing, readings
 
 
 def _stream(spark: SparkSession, base: str):
@@ -29,11 +29,11 @@ def _stream(spark: SparkSession, base: str):
 
 
 def stream_ingest_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Streamed ingest: exact repeats suppressed across batches, text trimmed on read."""
+    """Streamed ingest: exact repeats suppressed across batches, text trimmed."""
     root = output_root(spark, "stream_ingest_readings", out, base)
-    q = landing.run_stream(_stream(spark, base), landing.ingest_handler(f"{root}/groups"), f"{root}/_checkpoint")
+    q = landing.run_stream(_stream(spark, base), readings.ingest_handler(f"{root}/readings"), f"{root}/_checkpoint")
     q.awaitTermination()
-    return landing.ingested_table(spark, f"{root}/groups")
+    return readings.ingested_table(spark, f"{root}/readings")
 
 
 def stream_latest_reading(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

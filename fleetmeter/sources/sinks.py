@@ -53,7 +53,7 @@ def new_version(root: str) -> str:
     return _join(root, f"v{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def _log(spark: SparkSession, root: str, name: str = VERSION_LOG) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, name: str = VERSION_LOG) -> DataFrame | None:
     try:
         return spark.read.parquet(_join(root, name))
     except Exception as exc:  # the log folder does not exist yet
@@ -68,7 +68,7 @@ class ConcurrentRun(RuntimeError):
 
 def last_commit(spark: SparkSession, root: str) -> int:
     """Number of the table's current version; 0 if there is none."""
-    log = _log(spark, root)
+    log = read_log(spark, root)
     return 0 if log is None else log.agg(F.max("commit")).first()[0] or 0
 
 
@@ -81,14 +81,14 @@ def publish(spark: SparkSession, root: str, target: str, after: int | None = Non
     while True:
         commit += 1
         row = (commit, target.rsplit("/", 1)[-1], datetime.now(timezone.utc).replace(tzinfo=None))
-        if _add_to_log(spark, spark.createDataFrame([row], "commit bigint, version string, committed_at timestamp_ntz"),
+        if add_to_log(spark, spark.createDataFrame([row], "commit bigint, version string, committed_at timestamp_ntz"),
                        _join(root, VERSION_LOG), f"{commit:012}.parquet"):
             return
         if after is not None:
             raise ConcurrentRun(f"version {commit} of {root} was published by another run")
 
 
-def _add_to_log(spark: SparkSession, rows: DataFrame, log: str, name: str) -> bool:
+def add_to_log(spark: SparkSession, rows: DataFrame, log: str, name: str) -> bool:
     """Write ``rows`` as the file ``name`` of a log folder, in one step; False if there is such a file.
 
     The file is written elsewhere and then renamed, which fails where the name is taken.
@@ -114,7 +114,7 @@ def _add_to_log(spark: SparkSession, rows: DataFrame, log: str, name: str) -> bo
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Last committed version folder of the table at ``root``, or None."""
-    log = _log(spark, root)
+    log = read_log(spark, root)
     row = None if log is None else log.agg(F.max(F.struct("commit", "version")).alias("last")).first()
     return None if row is None or row["last"] is None else _join(root, row["last"]["version"])
 
@@ -142,13 +142,13 @@ def replace_partitions(df: DataFrame, root: str, by: str, values: list) -> None:
     log = _join(root, PARTITION_LOG)
     while True:
         commit = 1 + max([n for n, _ in _current_folders(spark, root).values()], default=0)
-        if _add_to_log(spark, spark.createDataFrame([(commit, *r) for r in rows], PARTITION_ROW), log, f"{commit:012}.parquet"):
+        if add_to_log(spark, spark.createDataFrame([(commit, *r) for r in rows], PARTITION_ROW), log, f"{commit:012}.parquet"):
             return
 
 
 def _current_folders(spark: SparkSession, root: str) -> dict[str, tuple[int, str | None]]:
     """Per value the commit that wrote it last and its folder, if it has rows."""
-    log = _log(spark, root, PARTITION_LOG)
+    log = read_log(spark, root, PARTITION_LOG)
     if log is None:
         return {}
     newest = log.groupBy("value").agg(F.max(F.struct("commit", "folder")).alias("last")).select("value", "last.*")

@@ -1,4 +1,4 @@
-"""Streaming ingest of landed meter readings with exactly-once table updates.
+"""Streaming jobs over landed meter readings with exactly-once table updates.
 
 Every job here reads the reading table as a file stream with the declared
 schema and handles each micro-batch in ``foreachBatch``:
@@ -6,10 +6,9 @@ schema and handles each micro-batch in ``foreachBatch``:
 - the batch's raw rows are appended to a *landed* table, in a partition named
   by the batch id, so a batch replayed after a failure overwrites its own
   partition instead of adding rows twice;
-- derived tables are then brought up to date from the landed rows, either by
-  appending rows not seen before (ingest) or by recomputing only the machines
-  that received rows and publishing a new table version (latest reading,
-  usage summary).
+- derived tables (latest reading, usage summary) are then brought up to date by
+  recomputing only the machines that received rows and publishing a new table
+  version.
 
 Progress is kept in the query checkpoint, so a stopped job resumes where it
 left off. Results do not depend on how rows are cut into batches.
@@ -23,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmeter.functions import finite_or_null, strip_ws
-from fleetmeter.schema import METER_READINGS, READING_COLUMNS, READING_VALUE_COLUMNS
+from fleetmeter.functions import strip_ws
+from fleetmeter.schema import METER_READINGS
 from fleetmeter.sources.sinks import current_version, read_current, replace_table
 
 SERIAL_BUCKETS = 64
@@ -63,41 +62,6 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-# ---------------------------------------------------------------- ingest
-
-def _batch_groups(batch: DataFrame) -> DataFrame:
-    cleaned = batch.withColumn("smu", finite_or_null("smu"))
-    return cleaned.groupBy(*READING_VALUE_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq"))
-
-
-def ingest_handler(groups_root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler appending reading groups not stored yet.
-
-    A group is the six stored reading columns (before trimming). A batch row
-    whose group already exists with an earlier arrival is a repeat and is
-    dropped, however long after the first copy it lands. Appends go to the
-    batch's own partition, so a replayed batch rewrites the same rows.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        groups = _batch_groups(batch)
-        if current_partitions_exist(spark, groups_root):
-            existing = spark.read.parquet(groups_root).where(F.col("batch_id") != batch_id)
-            e = existing.select(*[F.col(c).alias(f"_e_{c}") for c in READING_VALUE_COLUMNS],
-                                F.col("ingest_seq").alias("_e_seq"))
-            cond = None
-            for c in READING_VALUE_COLUMNS:
-                t = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-                cond = t if cond is None else cond & t
-            joined = groups.join(e, cond, "left")
-            groups = joined.where(F.col("_e_seq").isNull() | (F.col("ingest_seq") < F.col("_e_seq"))).select(
-                *READING_VALUE_COLUMNS, "ingest_seq")
-        (groups.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(groups_root))
-    return handle
-
-
 def current_partitions_exist(spark: SparkSession, root: str) -> bool:
     try:
         spark.read.parquet(root).schema
@@ -108,17 +72,6 @@ def current_partitions_exist(spark: SparkSession, root: str) -> bool:
         raise
 
 
-def ingested_table(spark: SparkSession, groups_root: str) -> DataFrame:
-    """The streamed readings table: one row per group, first arrival, text trimmed."""
-    g = spark.read.parquet(groups_root)
-    firsts = g.groupBy(*READING_VALUE_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq"))
-    return firsts.select(
-        "ingest_seq",
-        *[strip_ws(c).alias(c) if c in ("serial", "dbs_serial", "smu_unit", "source") else F.col(c)
-          for c in READING_VALUE_COLUMNS],
-    ).select(*READING_COLUMNS)
-
-
 # ------------------------------------------------------- per-machine refresh
 
 def refresh_handler(landed_root: str, table_root: str,
