@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.operators import fingerprint, identity, quality
 from fleetmeter.plans.common import ingested, output_root, settings_for, table
+from fleetmeter.sources import layout
 from fleetmeter.sources.sinks import read_current, replace_table
 
 
@@ -72,24 +73,8 @@ def fingerprint_rows_md5(spark: SparkSession, base: str) -> DataFrame:
 def sort_series(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Readings laid out by serial (nulls last), then time, with their global position.
 
-    Rows are range-partitioned on the sort key, so each task holds a contiguous
-    slice; a position is the slice's offset (from a table with one row per
-    slice) plus the row number inside the slice. The written copy keeps that
-    layout, so one serial's rows are adjacent and in time order.
+    The written copy has an index of its files; ``sources.layout.read_series`` reads single machines from it.
     """
-    df = ingested(spark, base)
-    order = [F.col("serial").asc_nulls_last(), F.col("reading_ts").asc(), F.col("ingest_seq").asc()]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
     root = output_root(spark, "sort_series", out, base)
-    replace_table(ranged, root)
-    laid = read_current(spark, root)
-    from pyspark.sql import Window
-
-    counts = laid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    w = Window.partitionBy("_part").orderBy(*order)
-    ranked = laid.withColumn("_rn", F.row_number().over(w))
-    return ranked.join(F.broadcast(offsets), "_part").select(
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).alias("position"),
-        "ingest_seq", "serial", "dbs_serial", "reading_ts", "smu", "smu_unit", "source",
-    )
+    layout.write_series(ingested(spark, base), root)
+    return layout.read_series(spark, root)
