@@ -6,13 +6,15 @@ that also stands in some item; wherever a run is long enough, its words count as
 quoted and the items that hold it are named. Hash tables over short word runs rule
 out almost all text beforehand, so the automaton sees only stretches that can match.
 
-The automaton goes to every task. Its size is bounded: a benchmark of more than
-``max_words`` words is dealt into several automata, one scan of the documents each,
-and the hits of a document are merged.
+The automaton goes to every task, in flat arrays of at most 64 bytes a word. Its size is
+bounded: a benchmark of more than ``max_words`` words is dealt into several automata, one
+scan of the documents each, and the hits of a document are merged.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,7 +29,7 @@ from fleetmeter.llm.words import hash_words, letters_and_digits, runs_within, se
 from fleetmeter.sources.work import stored
 
 WINDOW = 13
-MAX_WORDS = 5_000_000
+MAX_WORDS = 1_000_000  # up to 64 MB in each task; some 500 MB on the driver while it is built
 _SEED = 6  # longest run used to rule text out
 _BITS = 22
 
@@ -36,14 +38,11 @@ HITS = "doc_id bigint, n_words bigint, spans array<struct<first:int,after:int>>,
 
 @dataclass
 class Automaton:
-    """Generalised suffix automaton over word ids, with the items of each state."""
+    """Generalised suffix automaton over word ids, as it is built."""
 
-    window: int
     move: list[dict[int, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     length: list[int] = field(default_factory=lambda: [0])
-    items: list[list[str]] = field(default_factory=list)
-    short: dict[int, tuple[int, list[str]]] = field(default_factory=dict)
 
     def _state(self, length: int, move: dict[int, int], link: int) -> int:
         self.length.append(length)
@@ -74,45 +73,93 @@ class Automaton:
             self.link[new] = self._split(p, self.move[p][word], word)
         return new
 
+    def add(self, words: list[int]) -> None:
+        last = 0
+        for w in words:
+            last = self._extend(last, w)
+
+
+def _integers(values) -> array:
+    return array("i", np.fromiter(values, np.int32).tobytes())
+
+
+@dataclass
+class Matcher:
+    """A finished automaton in flat arrays, with the items that hold each window."""
+
+    window: int
+    link: array
+    length: array
+    first_move: array  # where a state's moves begin, in order of their words; the next state's begin behind them
+    words: array
+    targets: array
+    first_item: array  # where the items of a state begin, likewise
+    items: array
+    names: list[str]
+    short: dict[int, tuple[int, list[str]]]
+
     @classmethod
-    def build(cls, sequences: list[tuple[str | None, list[int]]], window: int) -> Automaton:
+    def build(cls, sequences: list[tuple[str | None, list[int]]], window: int) -> Matcher:
         """``sequences``: (item id, word ids); an item without an id matches but isn't named."""
-        out = cls(window)
+        built = Automaton()
         for _, words in sequences:
-            last = 0
-            for w in words:
-                last = out._extend(last, w)
-        out.items = [[] for _ in out.length]
-        seen = [-1] * len(out.length)
+            built.add(words)
+        n_moves = [len(m) for m in built.move]
+        moves = [sorted(m.items()) for m in built.move]
+        link, length = _integers(built.link), _integers(built.length)
+        ends = lambda counts: _integers(np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]))
+        out = cls(window, link, length, ends(n_moves), _integers(w for m in moves for w, _ in m),
+                  _integers(t for m in moves for _, t in m), array("i"), array("i"), [], {})
+        del built, moves
+        seen, states, items = array("i", [-1]) * len(length), array("i"), array("i")
         for n, (name, words) in enumerate(sequences):
+            out.names.append(name)
             state = 0
             for w in words:
-                state = s = out.move[state][w]
+                state = s = out.move(state, w)
                 while s > 0 and seen[s] != n:
                     seen[s] = n
-                    if name is not None:
-                        out.items[s].append(name)
-                    s = out.link[s]
+                    if name is not None and out._ends_window(s):
+                        states.append(s)
+                        items.append(n)
+                    s = link[s]
             if 0 < len(words) < window:
                 names = out.short.setdefault(state, (len(words), []))[1]
                 names += [name] * (name is not None)
+        holders = np.frombuffer(states, np.int32) if states else np.zeros(0, np.int32)
+        out.first_item = ends(np.bincount(holders, minlength=len(length)))
+        out.items = _integers(items[i] for i in np.argsort(holders, kind="stable").tolist())
         return out
 
+    def move(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to, or -1."""
+        end = self.first_move[state + 1]
+        at = bisect_left(self.words, word, self.first_move[state], end)
+        return self.targets[at] if at < end and self.words[at] == word else -1
+
+    def _ends_window(self, state: int) -> bool:
+        """Whether one of the state's word runs is a window long."""
+        return self.length[self.link[state]] < self.window <= self.length[state]
+
+    def _holders(self, state: int) -> list[str]:
+        return [self.names[i] for i in self.items[self.first_item[state]:self.first_item[state + 1]]]
+
     def matches(self, words: list[int]) -> Iterator[tuple[int, int, list[str]]]:
         """(first word, word after the last, items) of each window and each shorter item found."""
         state = length = 0
         for i, w in enumerate(words):
-            while state and w not in self.move[state]:
+            nxt = self.move(state, w)
+            while state and nxt < 0:
                 state = self.link[state]
                 length = self.length[state]
-            nxt = self.move[state].get(w)
-            if nxt is None:
+                nxt = self.move(state, w)
+            if nxt < 0:
                 continue
             state, length = nxt, length + 1
             s = state
             while s > 0:
-                if length >= self.window and self.length[self.link[s]] < self.window <= self.length[s]:
-                    yield i + 1 - self.window, i + 1, self.items[s]
+                if length >= self.window and self._ends_window(s):
+                    yield i + 1 - self.window, i + 1, self._holders(s)
                 if s in self.short and self.short[s][0] <= length:
                     yield i + 1 - self.short[s][0], i + 1, self.short[s][1]
                 if not self.short and self.length[self.link[s]] < self.window:
@@ -124,7 +171,7 @@ class Automaton:
 class Screen:
     """Everything a task needs: the automaton, its words, and the table that rules text out."""
 
-    automaton: Automaton
+    automaton: Matcher
     vocabulary: np.ndarray  # sorted word hashes; a word's id is its place
     seed: int
     least: int
@@ -147,7 +194,7 @@ class Screen:
         table = np.zeros(1 << _BITS, bool)
         for _, h in filled:
             table[sequence_hashes(h, seed) >> np.uint64(64 - _BITS)] = True
-        automaton = Automaton.build([(a, np.searchsorted(vocabulary, h).tolist()) for a, h in filled], window)
+        automaton = Matcher.build([(a, np.searchsorted(vocabulary, h).tolist()) for a, h in filled], window)
         return cls(automaton, vocabulary, seed, least, table)
 
     def stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from array import array
 
 import pytest
 
@@ -77,3 +78,11 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string, doc_id string")
     assert [tuple(r)[1:] for r in d.quoted_items(documents(["a b"]), none).collect()] == [(2, [], [])]
     assert d.quoted_items(documents(["a"]).where("false"), none).count() == 0
+
+
+def test_an_automaton_takes_few_bytes_a_word():
+    rng = random.Random(8)
+    items = [(str(i), " ".join(f"w{int(rng.paretovariate(0.7)) % 50_000}" for _ in range(200))) for i in range(250)]
+    matcher = d.Screen.of(items, 13).automaton
+    size = sum(a.itemsize * len(a) for a in vars(matcher).values() if isinstance(a, array))
+    assert size <= 64 * 50_000
