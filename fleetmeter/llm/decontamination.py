@@ -29,7 +29,7 @@ from fleetmeter.llm.words import hash_words, letters_and_digits, runs_within, se
 from fleetmeter.sources.work import stored
 
 WINDOW = 13
-MAX_WORDS = 1_000_000  # up to 64 MB in each task; some 500 MB on the driver while it is built
+MAX_WORDS = 500_000  # up to 32 MB in each task, and some 500 MB on the driver while it is built
 _SEED = 6  # longest run used to rule text out
 _BITS = 22
 
