@@ -93,7 +93,7 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], cols: l
     )
 
 
-def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
+def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str | None = "dbs_serial",
                       bucket_seconds: int | None = None) -> DataFrame:
     """One reading per (key, reading_ts), after dropping re-sent readings.
 
@@ -102,21 +102,26 @@ def collapse_instants(ingested: DataFrame, key: str = "serial", partner: str = "
     each the non-null value of the latest arrival, independently. ``readings``
     counts the rows merged. Rows with a null key are ignored. The result
     carries the bucket column and is hash-partitioned by (key, bucket).
-    """
-    df = with_slices(ingested.where(F.col(key).isNotNull()), key, bucket_seconds)
-    df = df.repartition(key, BUCKET)
-    first = df.groupBy(key, BUCKET, "reading_ts", "smu").agg(
-        F.min(F.struct("ingest_seq", partner, "source")).alias("_f")
-    )
-    first = first.select(key, BUCKET, "reading_ts", "smu", "_f.*")
 
-    def latest_non_null(c: str) -> Column:
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ingest_seq"))).alias(c)
+    With ``partner`` None the result has no partner and source. Jobs that use neither should ask
+    for that: all branches of their plan then read the same columns, and share their shuffles.
+    """
+    df = ingested.where(F.col(key).isNotNull())
+    if partner is None:
+        df = with_slices(df.select(key, "reading_ts", "smu"), key, bucket_seconds, arrival="reading_ts")
+        first = df.repartition(key, BUCKET).distinct()
+        latest = []
+    else:
+        df = with_slices(df, key, bucket_seconds).repartition(key, BUCKET)
+        first = df.groupBy(key, BUCKET, "reading_ts", "smu").agg(
+            F.min(F.struct("ingest_seq", partner, "source")).alias("_f")
+        )
+        first = first.select(key, BUCKET, "reading_ts", "smu", "_f.*")
+        latest = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ingest_seq"))).alias(c) for c in (partner, "source")]
 
     return first.groupBy(key, BUCKET, "reading_ts").agg(
         F.max("smu").alias("smu"),
-        latest_non_null(partner),
-        latest_non_null("source"),
+        *latest,
         F.count(F.lit(1)).alias("readings"),
     )
 
@@ -205,7 +210,7 @@ def flag_rollbacks(collapsed: DataFrame, key: str = "serial") -> DataFrame:
     return out.drop("start_ts", "start_smu", "days", "credit")
 
 
-def reading_series(ingested: DataFrame, key: str = "serial", partner: str = "dbs_serial",
+def reading_series(ingested: DataFrame, key: str = "serial", partner: str | None = "dbs_serial",
                    bucket_seconds: int | None = None, cap_hours_per_day: float = 24.0) -> DataFrame:
     """Collapsed, flagged series with interval credits: the basis of the usage jobs."""
     collapsed = collapse_instants(ingested, key, partner, bucket_seconds)

@@ -106,7 +106,7 @@ def capped_window_usage(ingested: DataFrame, settings: UsageSettings = DEFAULT_S
 
     Covers every non-null serial, idle ones included.
     """
-    series = reading_series(ingested, "serial", "dbs_serial", settings.bucket_seconds, settings.interval_cap_hours)
+    series = reading_series(ingested, "serial", None, settings.bucket_seconds, settings.interval_cap_hours)
     as_of = ts_lit(settings.as_of)
     cols = []
     for n in settings.windows:

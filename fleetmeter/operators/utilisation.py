@@ -24,17 +24,24 @@ def overlap_micros(start: Column, end: Column) -> Column:
 
 
 def fleet_daily_utilisation(intervals: DataFrame) -> DataFrame:
-    """Per calendar day: machines with interval time, machines that worked, hours, and their share of that time."""
+    """Per calendar day: machines with interval time, machines that worked, hours, and their share of that time.
+
+    A machine's intervals don't overlap, so one that fills a day is the machine's only one on it. Such
+    days are added up over all machines before they are shuffled; only days filled in part are grouped by machine.
+    """
     last_day = F.to_date(F.col("end_ts") - F.expr("INTERVAL '0.000001' SECOND"))  # midnight belongs to the day before
     days = intervals.withColumn("day", F.explode(F.sequence(F.to_date("start_ts"), last_day)))
     begin, end = (F.date_add("day", n).cast("timestamp_ntz") for n in (0, 1))
     days = days.withColumn("micros", overlap_micros(begin, end))
     hours = F.col("credit") * F.col("micros") / micros_between("start_ts", "end_ts")
-    machine = days.groupBy("day", "serial").agg(F.sum(hours).alias("hours"), F.sum("micros").alias("micros"))
+    whole = F.col("micros") == F.lit(MICROS_PER_DAY)
+    parts = days.groupBy("day", whole.alias("whole"), F.when(~whole, F.col("serial")).alias("serial")).agg(
+        F.sum(hours).alias("hours"), F.sum("micros").alias("micros"),
+        F.count(F.lit(1)).alias("intervals"), F.count_if(hours > 0).alias("worked"))
     used = F.sum("hours") / (F.sum("micros") / F.lit(MICROS_PER_HOUR))
-    return machine.groupBy("day").agg(
-        F.count(F.lit(1)).alias("machines"),
-        F.count_if(F.col("hours") > 0).alias("working"),
+    return parts.groupBy("day").agg(
+        F.sum(F.when(F.col("whole"), F.col("intervals")).otherwise(F.lit(1))).alias("machines"),
+        F.sum(F.when(F.col("whole"), F.col("worked")).otherwise((F.col("hours") > 0).cast("bigint"))).alias("working"),
         F.sum("hours").alias("hours"),
         F.least(used, F.lit(1.0)).alias("utilisation"),
     )

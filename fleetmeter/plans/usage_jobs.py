@@ -22,7 +22,7 @@ from fleetmeter.sources.sinks import last_commit, new_version, publish, read_cur
 from fleetmeter.sources.work import stored
 
 
-def _series(spark: SparkSession, base: str, as_of=None, key: str = "serial", partner: str = "dbs_serial"):
+def _series(spark: SparkSession, base: str, as_of=None, key: str = "serial", partner: str | None = "dbs_serial"):
     s = settings_for(as_of)
     return reading_series(ingested(spark, base), key, partner, s.bucket_seconds, s.interval_cap_hours), s
 
@@ -64,7 +64,7 @@ def flag_rollbacks(spark: SparkSession, base: str) -> DataFrame:
 
 def capped_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Intervals between consecutive non-rollback readings with their credited hours."""
-    series, _ = _series(spark, base)
+    series, _ = _series(spark, base, partner=None)
     return history.capped_intervals(series)
 
 
@@ -100,22 +100,22 @@ def latest_reading(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_credited_hours(spark: SparkSession, base: str) -> DataFrame:
-    series, _ = _series(spark, base)
+    series, _ = _series(spark, base, partner=None)
     return history.monthly_credited_hours(history.capped_intervals(series))
 
 
 def overcap_intervals(spark: SparkSession, base: str) -> DataFrame:
-    series, s = _series(spark, base)
+    series, s = _series(spark, base, partner=None)
     return history.overcap_intervals(history.capped_intervals(series), s.interval_cap_hours)
 
 
 def rollback_summary(spark: SparkSession, base: str) -> DataFrame:
-    series, _ = _series(spark, base)
+    series, _ = _series(spark, base, partner=None)
     return history.rollback_summary(series)
 
 
 def longest_reading_gap(spark: SparkSession, base: str) -> DataFrame:
-    series, _ = _series(spark, base)
+    series, _ = _series(spark, base, partner=None)
     return history.longest_reading_gap(series)
 
 
@@ -222,7 +222,7 @@ def learn_usage_weights(spark: SparkSession, base: str, as_of: datetime | None =
     """Window weights of the usage score that best predict the next 30 days' usage."""
     s = settings_for(as_of)
     cutoff = days_before(s.as_of, 30)
-    series, _ = _series(spark, base, as_of)
+    series, _ = _series(spark, base, as_of, partner=None)
     feats = [10, 30, 180, 365]
     cap = F.lit(float(s.max_daily_hours))
     aggs = [F.least(usage.window_total(n, ts_lit(cutoff), s, ts_lit(days_before(cutoff, n))) / F.lit(float(n)), cap)

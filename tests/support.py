@@ -25,6 +25,20 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def shuffled_rows(df):
+    """Run the plan; rows written by each of its shuffles."""
+    df.collect()
+    todo, rows = [df._jdf.queryExecution().executedPlan().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        while node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            rows.append(node.metrics().apply("shuffleRecordsWritten").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
 def _norm(v):
     if v is None:
         return None

@@ -9,6 +9,7 @@ from fleetmeter.operators.robust import source_reliability
 from fleetmeter.operators.utilisation import fleet_daily_utilisation
 from fleetmeter.plans.fleet_jobs import import_text_readings
 from fleetmeter.sources.sinks import read_current
+from support import shuffled_rows
 
 TEXTS = {
     "2026-03-08 02:40:17": datetime(2026, 3, 8, 2, 40, 17),  # an hour that New York's clocks skip
@@ -58,6 +59,17 @@ def test_hours_fall_on_the_days_they_were_worked(spark):
     assert got == [(1, 2, 1, 12.0, pytest.approx(1 / 3)), (2, 1, 1, 24.0, 1.0)]
 
 
+def test_days_filled_by_one_interval_are_added_up_before_the_shuffle(spark):
+    day = datetime(2026, 1, 1)
+    rows = [(f"M{i}", day, day + timedelta(days=200), 2400.0 if i % 2 else 0.0) for i in range(50)]
+    rows += [(r[0], r[2], r[2] + timedelta(hours=6), 6.0) for r in rows]
+    df = spark.createDataFrame(rows, "serial string, start_ts timestamp_ntz, end_ts timestamp_ntz, credit double").repartition(2)
+    out = fleet_daily_utilisation(df)
+    got = {(r.machines, r.working, r.hours, r.utilisation) for r in out.where("day < '2026-07-20'").collect()}
+    assert got == {(50, 25, 300.0, 0.25)}
+    assert 200 <= max(shuffled_rows(out)) <= 2 * 200 + 50  # per task a row for each whole day; one per machine for the last day
+
+
 def test_a_source_with_bad_entries_is_named(spark):
     start = datetime(2026, 1, 1)
     rows = [(d, "A", start + timedelta(days=d), 9e4 if d in (0, 7) else 1000.0 + d, "So" if d % 7 == 0 else "Pm") for d in range(14)]

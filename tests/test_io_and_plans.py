@@ -11,7 +11,7 @@ from fleetmeter.plans import usage_jobs
 from fleetmeter.schema import SchemaMismatch
 from fleetmeter.sources.sinks import current_version, read_current, replace_table
 from fleetmeter.sources.tables import read_readings, table_location
-from support import data_dir
+from support import data_dir, shuffled_rows
 
 
 def test_replace_table_switches_versions(spark, tmp_path):
@@ -99,6 +99,18 @@ def test_usage_summary_reads_its_input_once(spark):
     assert "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize("job", ["capped_intervals", "monthly_credited_hours", "overcap_intervals", "rollback_summary",
+                                 "longest_reading_gap", "capped_window_usage"])
+def test_jobs_on_meter_values_shuffle_all_rows_twice(spark, tmp_path, job):
+    n = 1100  # enough for a machine to be cut into slices
+    spark.range(n).select(
+        F.col("id").alias("ingest_seq"), F.lit("A").alias("serial"), F.lit("0A").alias("dbs_serial"),
+        F.expr("timestamp_ntz '2026-01-01 00:00:00' + make_dt_interval(0, id)").alias("reading_ts"),
+        F.col("id").cast("double").alias("smu"), F.lit("H").alias("smu_unit"), F.lit("Pm").alias("source"),
+    ).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    assert shuffled_rows(getattr(usage_jobs, job)(spark, str(tmp_path))).count(n) == 2
+
+
 def test_clean_readings_reads_its_input_once(spark):
     from fleetmeter.operators.cleaning import clean_readings
     from fleetmeter.plans.common import ingested
